@@ -13,9 +13,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rhythmwin.operators import evaluation as E
+from rhythmwin.operators import runlogs as R
+from rhythmwin.operators import segments as S
+from rhythmwin.operators import splits as SP
+from rhythmwin.operators import windows as W
 from rhythmwin.plans import pipeline as P
+from rhythmwin.plans import reports as RP
 from rhythmwin.session import shared_dir
 from rhythmwin.settings import DatasetSettings, SplitSettings
+from rhythmwin.sources import inventory as INV
+from rhythmwin.sources import signals as SIG
 from rhythmwin.sources.archive import Archive
 from rhythmwin.sources.stages import StageStore
 
@@ -37,9 +45,17 @@ def index_of(spark: SparkSession, root: str) -> DataFrame:
     return P.build_index(Archive(spark, root))
 
 
+# Archives whose split rules already passed in this application; the raw
+# tables are read-only inputs, so the rules need not be rerun per report.
+_SPLITS_CHECKED: set[tuple[str, str]] = set()
+
+
 def splits_of(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
-    return P.build_splits(P.build_index(a), a.subject_meta, SplitSettings())
+    key = (spark.sparkContext.applicationId, root)
+    splits = P.build_splits(P.build_index(a), a.subject_meta, SplitSettings(), check=key not in _SPLITS_CHECKED)
+    _SPLITS_CHECKED.add(key)
+    return splits
 
 
 def segments_of(spark: SparkSession, root: str) -> DataFrame:
@@ -61,30 +77,23 @@ def build_record_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_subject_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Write the subject split table (index stage included) and return it."""
+    """Check the split rules, write the subject split table and return it."""
     a = Archive(spark, root)
-    store = stage_store(spark, root)
-    P.index_stage(a, store)
-    return P.splits_stage(store, a.subject_meta)
+    return P.splits_stage(stage_store(spark, root), a.subject_meta, index=index_of(spark, root))
 
 
 def build_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Write the segments table (earlier stages included) and return it."""
+    """Write the segments table and return it."""
     a = Archive(spark, root)
-    store = stage_store(spark, root)
-    P.index_stage(a, store)
-    P.splits_stage(store, a.subject_meta)
-    return P.segments_stage(store, a.annotations)
+    return P.segments_stage(stage_store(spark, root), a.annotations, splits=splits_of(spark, root))
 
 
 def build_window_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Write the window manifest (earlier stages included) and return it."""
+    """Write the window manifest with its parameters and return it."""
     a = Archive(spark, root)
-    store = stage_store(spark, root)
-    P.index_stage(a, store)
-    P.splits_stage(store, a.subject_meta)
-    P.segments_stage(store, a.annotations)
-    return P.manifest_stage(store, a, DatasetSettings(), overwrite=True)
+    return P.manifest_stage(
+        stage_store(spark, root), a, DatasetSettings(), overwrite=True, segments=segments_of(spark, root)
+    )
 
 
 def run_data_stages(spark: SparkSession, root: str) -> DataFrame:
@@ -98,4 +107,265 @@ def windows_past_signal(spark: SparkSession, root: str) -> DataFrame:
     return P.windows_past_signal(segments_of(spark, root), P.record_signal_lengths(a))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "P")]
+
+
+# ---------------------------------------------------------------- raw archive
+
+
+def scan_record_list(spark: SparkSession, root: str) -> DataFrame:
+    """Record IDs of the record list, trimmed, blank lines skipped."""
+    return INV.scan_record_list(Archive(spark, root).record_lines)
+
+
+def scan_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per header in raw/ with flags for its sibling files; fails without headers."""
+    inv = INV.scan_file_inventory(Archive(spark, root).record_files)
+    if inv.limit(1).count() == 0:
+        raise P.PipelineCheckError("no header file directly in the raw folder")
+    return inv
+
+
+def scan_subject_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Record key, subject and annotated flag of every metadata row."""
+    return INV.scan_subject_metadata(Archive(spark, root).subject_meta)
+
+
+def check_raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Missing files of listed records; required = hea or dat."""
+    a = Archive(spark, root)
+    return RP.missing_archive_files(a.record_lines, a.record_files)
+
+
+def decode_signal_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Physical-unit sample blocks of every record's signal."""
+    a = Archive(spark, root)
+    return SIG.decode_signal_blocks(a.dat_blocks, INV.parse_headers(a.header_files))
+
+
+def missing_sample_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of missing samples per record and channel."""
+    a = Archive(spark, root)
+    return SIG.missing_sample_share(a.dat_blocks, INV.parse_headers(a.header_files))
+
+
+def marker_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Rhythm label of every rhythm-change marker annotation."""
+    return S.marker_labels(Archive(spark, root).annotations)
+
+
+# ---------------------------------------------------------------- index reports
+
+
+def annotation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Indexed records with and without an annotation file."""
+    return RP.annotation_summary(index_of(spark, root))
+
+
+def signal_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (fs, n_sig) pairs with their record counts."""
+    return RP.signal_formats(index_of(spark, root))
+
+
+def check_missing_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Indexed records without a signal file."""
+    return index_of(spark, root).where(~F.col("has_dat")).select("record", "path")
+
+
+def check_orphan_records(spark: SparkSession, root: str) -> DataFrame:
+    """Indexed records that no metadata row with a subject names."""
+    a = Archive(spark, root)
+    return SP.orphan_records(index_of(spark, root), INV.scan_subject_metadata(a.subject_meta))
+
+
+def window_grid(spark: SparkSession, root: str) -> DataFrame:
+    """All full 30 s windows at a 5 s stride of every indexed record."""
+    return W.window_grid(index_of(spark, root), 30.0, 5.0)
+
+
+# ---------------------------------------------------------------- split reports
+
+
+def split_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct subjects per split."""
+    return RP.split_summary(splits_of(spark, root))
+
+
+def check_unassigned_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Kept records whose subject is missing from the split map."""
+    a = Archive(spark, root)
+    meta = INV.scan_subject_metadata(a.subject_meta)
+    kept = SP.filter_annotated(SP.join_subjects(index_of(spark, root), meta))
+    return SP.unassigned_subjects(kept, SP.subject_split_map(kept, SplitSettings()))
+
+
+def subject_split_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Train, val and test subject counts the split rule gives."""
+    return RP.subject_split_sizes(splits_of(spark, root), SplitSettings())
+
+
+# ---------------------------------------------------------------- segment reports
+
+
+def remap_segment_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Segments under each label scheme (svt, other, 6), AB dropped first."""
+    return S.remap_labels(segments_of(spark, root), ("svt", "other", "6")).select(
+        "scheme", "record", "start_sample", "end_sample", "label"
+    )
+
+
+def top_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 labels with the most segments."""
+    return RP.top_labels(segments_of(spark, root), 50)
+
+
+def segment_time_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Segments and labelled hours per label, over all splits and per split."""
+    return RP.segment_time_by_label(segments_of(spark, root))
+
+
+def window_majority_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Majority label and its share for every covered grid window."""
+    return RP.window_majority_labels(segments_of(spark, root), DatasetSettings())
+
+
+def window_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Kept windows per scheme, split and label (split null: all splits)."""
+    return RP.window_count_report(segments_of(spark, root), DatasetSettings())
+
+
+def window_yield_by_record(spark: SparkSession, root: str) -> DataFrame:
+    """Kept and skipped windows per record under the svt scheme, plus a total row."""
+    return RP.window_yield_by_record(segments_of(spark, root), "svt", DatasetSettings())
+
+
+# ---------------------------------------------------------------- manifest reports
+
+
+def class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Kept windows per split and class."""
+    return RP.class_counts(manifest_of(spark, root))
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Inverse-frequency class weights of the train split."""
+    return RP.class_weights(manifest_of(spark, root), "train", DatasetSettings().classes)
+
+
+def class_balance_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Kept windows per subject and class, with the subject's share of the class."""
+    return RP.class_balance_by_subject(manifest_of(spark, root))
+
+
+def record_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per indexed record."""
+    a = Archive(spark, root)
+    headers = INV.parse_headers(a.header_files)
+    return RP.record_audit(
+        index_of(spark, root), splits_of(spark, root), segments_of(spark, root),
+        manifest_of(spark, root), SIG.missing_sample_share(a.dat_blocks, headers),
+    )
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def score_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted class id of every prediction row."""
+    return E.score(Archive(spark, root).predictions).select(
+        "run_id", "epoch", "split", "record", "start_sample", "label_id", "pred_id"
+    )
+
+
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    return E.valid_scored(a.predictions, E.run_classes(a.train_runs))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Dense K x K confusion counts per run, epoch and split."""
+    return E.confusion_matrix(_scored(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1, support plus macro and weighted averages."""
+    a = Archive(spark, root)
+    runs = E.run_classes(a.train_runs)
+    metrics = E.class_metrics(E.confusion_matrix(E.valid_scored(a.predictions, runs)))
+    return E.classification_report(metrics, runs)
+
+
+def accuracy_macro_f1(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and macro F1 per run, epoch and split."""
+    a = Archive(spark, root)
+    return E.evaluate(a.predictions, a.train_runs).select("run_id", "epoch", "split", "accuracy", "macro_f1")
+
+
+def evaluate_training_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, macro and weighted F1 per run, epoch and split, flagging the best epoch."""
+    a = Archive(spark, root)
+    return RP.evaluate_training_runs(a.predictions, a.train_runs)
+
+
+def select_best_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the epoch with the highest val macro F1 (earliest on ties)."""
+    a = Archive(spark, root)
+    return E.best_epochs(E.evaluate(a.predictions, a.train_runs))
+
+
+def partial_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and macro F1 on the first 40 batches of val windows per run and epoch."""
+    a = Archive(spark, root)
+    return RP.partial_evaluation(a.predictions, a.train_runs, max_batches=40)
+
+
+def weighted_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
+    """Class-weighted cross-entropy per run, epoch and split."""
+    return E.weighted_cross_entropy(_scored(spark, root))
+
+
+def check_subject_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects with evaluation windows in more than one split of a run."""
+    return SP.subject_leakage(Archive(spark, root).predictions, ("run_id",))
+
+
+def run_names(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset tag and run name of every training run."""
+    return R.run_names(Archive(spark, root).train_runs)
+
+
+def run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Name, best val epoch and F1, test accuracy and F1 of every run."""
+    a = Archive(spark, root)
+    return RP.run_comparison(a.predictions, a.train_runs)
+
+
+# ---------------------------------------------------------------- step logs
+
+
+def running_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Running row-weighted mean loss at every step."""
+    return R.running_loss(R.latest_steps(Archive(spark, root).step_log))
+
+
+def step_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Mean timings and samples/s per closed log interval."""
+    a = Archive(spark, root)
+    return R.step_intervals(R.latest_steps(a.step_log), a.train_runs)
+
+
+def warm_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean step timings after warm-up and before the profile limit."""
+    a = Archive(spark, root)
+    return R.warm_profile(R.latest_steps(a.step_log), a.train_runs)
+
+
+def training_log_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and epoch: steps, loss, timings, throughput and warm profile."""
+    a = Archive(spark, root)
+    return R.training_log_report(R.latest_steps(a.step_log), a.train_runs)
+
+
+def epoch_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and epoch: duration, training loss, val metrics and throughput."""
+    a = Archive(spark, root)
+    return RP.epoch_log(a.step_log, a.predictions, a.train_runs)

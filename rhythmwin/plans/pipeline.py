@@ -35,6 +35,7 @@ from rhythmwin.session import join_small
 from rhythmwin.settings import DatasetSettings, SplitSettings
 from rhythmwin.sources.archive import Archive
 from rhythmwin.sources.inventory import INDEX_COLUMNS, parse_headers, record_index, scan_subject_metadata
+from rhythmwin.sources.params import check_params, write_params
 from rhythmwin.sources.signals import signal_lengths
 from rhythmwin.sources.stages import StageStore
 
@@ -73,6 +74,39 @@ def index_stage(archive: Archive, store: StageStore) -> DataFrame:
 # ---------------------------------------------------------------- splits
 
 
+def split_problems(index: DataFrame, meta: DataFrame, kept: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Offending rows of the three fatal split rules, tagged by rule.
+
+    Columns: rule (orphan, unassigned, leak), name (record or subject).
+    """
+    orphans = orphan_records(index, meta).select(F.lit("orphan").alias("rule"), F.col("record").alias("name"))
+    unassigned = unassigned_subjects(kept, mapping).select(
+        F.lit("unassigned").alias("rule"), F.col("record").alias("name")
+    )
+    leaks = subject_leakage(join_splits(kept, mapping)).select(
+        F.lit("leak").alias("rule"), F.col("subject_id").alias("name")
+    )
+    return orphans.unionByName(unassigned).unionByName(leaks)
+
+
+def raise_split_problems(problems: DataFrame) -> None:
+    """Fail on any offending row, naming the count and up to 20 examples per rule."""
+    found = (
+        problems.groupBy("rule")
+        .agg(F.count(F.lit(1)).alias("n"), F.slice(F.sort_array(F.collect_set("name")), 1, 20).alias("names"))
+        .collect()
+    )
+    messages = {
+        "orphan": "indexed record(s) have no subject",
+        "unassigned": "record(s) got no split",
+        "leak": "subject(s) are in more than one split",
+    }
+    if found:
+        raise PipelineCheckError(
+            "; ".join(f"{r['n']} {messages[r['rule']]}, e.g. {', '.join(r['names'])}" for r in found)
+        )
+
+
 def build_splits(
     index: DataFrame,
     subject_meta: DataFrame,
@@ -82,39 +116,26 @@ def build_splits(
 ) -> DataFrame:
     """Records with their subject and split.
 
-    With ``check`` the fatal rules run first (orphan records, ratios, records
-    without a split, subjects in two splits); they only touch per-record rows.
-    ``split_map`` accepts an existing subject -> split table.
+    With ``check`` the fatal rules run first, in one job over per-record
+    rows: orphan records (before the annotated filter), records without a
+    split and subjects in two splits.  ``split_map`` accepts an existing
+    subject -> split table.
     """
     settings.check()
     meta = scan_subject_metadata(subject_meta)
-    if check:
-        orphans = orphan_records(index, meta)
-        n_orphans = orphans.count()
-        if n_orphans:
-            examples = [r["record"] for r in orphans.orderBy("record").limit(20).collect()]
-            raise PipelineCheckError(
-                f"{n_orphans} indexed record(s) have no subject, e.g. {', '.join(examples)}"
-            )
     kept = filter_annotated(join_subjects(index, meta), settings.only_annotated)
     mapping = split_map if split_map is not None else subject_split_map(kept, settings)
-    splits = join_splits(kept, mapping).select(*SPLIT_COLUMNS)
     if check:
-        unassigned = unassigned_subjects(kept, mapping)
-        if unassigned.limit(1).count():
-            names = [r["record"] for r in unassigned.orderBy("record").limit(20).collect()]
-            raise PipelineCheckError(f"records without a split: {', '.join(names)}")
-        leaks = subject_leakage(splits)
-        if leaks.limit(1).count():
-            names = [r["subject_id"] for r in leaks.orderBy("subject_id").limit(20).collect()]
-            raise PipelineCheckError(f"subjects in more than one split: {', '.join(names)}")
-    return splits
+        raise_split_problems(split_problems(index, meta, kept, mapping))
+    return join_splits(kept, mapping).select(*SPLIT_COLUMNS)
 
 
 def splits_stage(
-    store: StageStore, subject_meta: DataFrame, settings: SplitSettings = SplitSettings()
+    store: StageStore, subject_meta: DataFrame, settings: SplitSettings = SplitSettings(),
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    return store.write("splits", build_splits(store.read("index"), subject_meta, settings))
+    source = index if index is not None else store.read("index")
+    return store.write("splits", build_splits(source, subject_meta, settings))
 
 
 # ---------------------------------------------------------------- segments
@@ -126,8 +147,9 @@ def build_segments(splits: DataFrame, annotations: DataFrame) -> DataFrame:
     return with_seconds(segs).select(*SEGMENT_COLUMNS)
 
 
-def segments_stage(store: StageStore, annotations: DataFrame) -> DataFrame:
-    return store.write("segments", build_segments(store.read("splits"), annotations))
+def segments_stage(store: StageStore, annotations: DataFrame, splits: DataFrame | None = None) -> DataFrame:
+    source = splits if splits is not None else store.read("splits")
+    return store.write("segments", build_segments(source, annotations))
 
 
 # ---------------------------------------------------------------- manifest
@@ -205,14 +227,13 @@ def windows_past_signal(
 
 def manifest_stage(
     store: StageStore, archive: Archive, settings: DatasetSettings = DatasetSettings(),
-    overwrite: bool = False,
+    overwrite: bool = False, segments: DataFrame | None = None,
 ) -> DataFrame:
     """Write the manifest and its window parameters; refuse other parameters
     over an existing manifest unless ``overwrite``."""
-    from rhythmwin.sources.params import check_params, write_params
-
     check_params(store.spark, store.path("manifest_params"), settings.as_record(), overwrite)
-    manifest = build_manifest(store.read("segments"), record_signal_lengths(archive), settings)
+    source = segments if segments is not None else store.read("segments")
+    manifest = build_manifest(source, record_signal_lengths(archive), settings)
     out = store.write("manifest", manifest)
     write_params(store.spark, store.path("manifest_params"), settings.as_record())
     return out

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a dimension-like table (one row per record, run or
-# subject) that may be broadcast to every task.  Beyond it the join is left
-# to a shuffle, which Spark's adaptive execution may still turn into a
-# broadcast once real sizes are known.
+# Upper bound on a dimension-like table (one row per record, run or subject)
+# that may be broadcast to every task, by the optimizer's size estimate.
+# Beyond it the join is left to a shuffle, which Spark's adaptive execution
+# may still turn into a broadcast once the real size is known.
+BROADCAST_MAX_BYTES = 64 << 20
+# Row bound used where no size estimate is available.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -22,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value:
+        # The session's table warehouse is the other cluster-wide location a
+        # session names; it is used when no checkpoint folder is configured.
+        value = spark.conf.get("spark.sql.warehouse.dir", None)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -41,9 +47,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job runs), if available.
+
+    Without cost-based statistics Spark keeps the scanned size through
+    filters, projections and aggregates, so the estimate bounds the result
+    from above.
+    """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is known to be small enough to send to every task."""
+    size = estimated_bytes(df)
+    if size is not None:
+        return size <= max_bytes
+    return df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
 
 
 def join_small(
@@ -51,17 +73,54 @@ def join_small(
     small: DataFrame,
     on,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join a large table to a per-record or per-run table.
 
-    The small side is broadcast only after its row count is checked; a larger
-    one falls back to a shuffle join.
+    The small side is broadcast only when its size is known to be below
+    ``max_bytes``; otherwise the join shuffles both sides.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    side = F.broadcast(small) if fits_broadcast(small, max_bytes) else small
     return big.join(side, on, how)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per Spark application.
+
+    Operators that run Python on executors (Arrow batch decoders, chunk
+    writers, model scoring) call this before building their plan.  The zip
+    is built on the driver and distributed by Spark itself.
+    """
+    import tempfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    ship_package(spark, tempfile.mkdtemp(prefix="rhythmwin-") + "/rhythmwin.zip")
+    _SHIPPED.add(app)
+
+
+def ship_package(spark: SparkSession, zip_path: str) -> None:
+    """Make this package importable in Python workers by adding it as a zip.
+
+    The zip is written to ``zip_path`` on the driver and distributed by Spark.
+    """
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(zip_path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, for any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rhythmwin.session import join_small
+from rhythmwin.session import ensure_importable, join_small
 from rhythmwin.settings import SIGNAL_BLOCK_SAMPLES
 
 SUPPORTED_FORMATS = (16, 212)
@@ -168,6 +168,7 @@ def decode_pieces(
     """
     if not 0 <= ext <= block:
         raise ValueError("the block extension must lie between 0 and the block size")
+    ensure_importable(dat_blocks.sparkSession)
     rows = _with_specs(dat_blocks, headers)
     return rows.mapInArrow(lambda it: _piece_batches(it, block, ext), PIECE_SCHEMA)
 
@@ -231,6 +232,7 @@ def missing_sample_share(dat_blocks: DataFrame, headers: DataFrame) -> DataFrame
     Each byte block is decoded where it lies and only counts leave the task;
     copies of a block are counted once.
     """
+    ensure_importable(dat_blocks.sparkSession)
     counts = _with_specs(dat_blocks, headers).mapInArrow(_count_batches, COUNT_SCHEMA)
     unique = counts.groupBy("record", "byte_offset", "channel").agg(
         F.max("samples").alias("samples"), F.max("missing").alias("missing")
