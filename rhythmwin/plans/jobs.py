@@ -13,11 +13,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rhythmwin.operators import datasets as DS
 from rhythmwin.operators import evaluation as E
 from rhythmwin.operators import runlogs as R
 from rhythmwin.operators import segments as S
 from rhythmwin.operators import splits as SP
 from rhythmwin.operators import windows as W
+from rhythmwin.plans import datasets as D
 from rhythmwin.plans import pipeline as P
 from rhythmwin.plans import reports as RP
 from rhythmwin.session import shared_dir
@@ -109,6 +111,58 @@ def windows_past_signal(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+# ---------------------------------------------------------------- window dataset
+
+# Raw tables a window dataset is derived from.
+DATASET_INPUTS = ("annotations", "header_files", "record_files", "subject_meta", "dat_blocks")
+
+
+def dataset_store(spark: SparkSession, root: str, settings: DatasetSettings = DatasetSettings()) -> D.WindowDatasetStore:
+    return D.WindowDatasetStore(spark, workspace(spark, root) + "/datasets", settings)
+
+
+def build_window_dataset(spark: SparkSession, root: str, overwrite: bool = False) -> DataFrame:
+    """Cut the manifest windows out of the decoded signals and write the dataset.
+
+    The manifest stage runs first and is stored; the dataset goes to a
+    folder named by the dataset tag, partitioned by split, with its
+    parameters beside it.  Other parameters under the same tag are refused
+    unless ``overwrite``.
+    """
+    a = Archive(spark, root)
+    settings = DatasetSettings()
+    manifest = build_window_manifest(spark, root)
+    windows = D.cut_windows(manifest, a.dat_blocks, INV.parse_headers(a.header_files), settings)
+    return dataset_store(spark, root, settings).write(
+        manifest, windows, overwrite, a.fingerprint(DATASET_INPUTS)
+    )
+
+
+def dataset_of(spark: SparkSession, root: str) -> D.WindowDatasetStore:
+    """The stored window dataset of the archive, built first if absent or stale."""
+    store = dataset_store(spark, root)
+    if not store.is_current(Archive(spark, root).fingerprint(DATASET_INPUTS)):
+        build_window_dataset(spark, root)
+    return store
+
+
+def scan_window_dataset(spark: SparkSession, root: str, split: str = "train", channels_first: bool = True) -> DataFrame:
+    """One split of the window dataset as (x, label_id) rows; only that split is read."""
+    return D.scan_split(dataset_of(spark, root), split, channels_first)
+
+
+def select_window_channels(spark: SparkSession, root: str, channels: str = "ecg2") -> DataFrame:
+    """Every dataset window with the requested channels kept."""
+    return dataset_of(spark, root).read().select(
+        "record", "start_sample", "label_id", DS.select_channels("x", channels).alias("x")
+    )
+
+
+def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
+    """Chunks, windows and distinct (t, c) shapes of the window dataset."""
+    return DS.shape_report(dataset_of(spark, root).read())
+
+
 # ---------------------------------------------------------------- raw archive
 
 

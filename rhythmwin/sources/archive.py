@@ -13,6 +13,7 @@ An archive folder holds one Parquet table per raw input:
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,27 @@ class Archive:
             raise KeyError(f"unknown archive table {name!r}")
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def fingerprint(self, tables: tuple[str, ...] = RAW_TABLES) -> str:
+        """Digest of the file names, sizes and modification times of ``tables``.
+
+        Stored beside derived data, so output built from other input is not
+        taken for current.  Only the file listing is read.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        parts = []
+        for name in sorted(tables):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                parts.append(f"{name}:absent")
+                continue
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self.table(name)
