@@ -115,32 +115,50 @@ def majority_labels(touched: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def number_rows(
+    rows: DataFrame,
+    partition_keys: tuple[str, ...],
+    bucket_keys: tuple[str, ...],
+    order_cols: tuple,
+) -> DataFrame:
+    """Number rows from 0 within ``partition_keys`` in (``bucket_keys``,
+    ``order_cols``) order, without ordering all rows in one task.
+
+    Rows are counted per bucket, a running sum over that small count table
+    gives each bucket its first number, and every bucket numbers its own rows
+    in its own task.  Adds column ``i``.
+    """
+    counts = rows.groupBy(*partition_keys, *bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: small enough to order per partition key.  The join
+    # back is left to adaptive execution, which broadcasts this table once its
+    # real size is known; counting it up front would run the upstream twice.
+    running = (
+        Window.partitionBy(*partition_keys)
+        .orderBy(*bucket_keys)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    bases = counts.select(
+        *partition_keys, *bucket_keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base")
+    )
+    in_bucket = Window.partitionBy(*partition_keys, *bucket_keys).orderBy(*order_cols)
+    return (
+        rows.join(bases, [*partition_keys, *bucket_keys])
+        .withColumn("i", F.col("_base") + F.row_number().over(in_bucket) - 1)
+        .drop("_base")
+    )
+
+
 def number_windows(
     windows: DataFrame,
     order_keys: tuple[str, ...],
     within_key: str,
     bucket_windows: int = NUMBERING_BUCKET_WINDOWS,
 ) -> DataFrame:
-    """Number rows from 0 in ``(order_keys, within_key)`` order, without one big task.
+    """Number rows from 0 in ``(order_keys, within_key)`` order across the table.
 
-    ``order_keys`` must end with the key that identifies a record; rows are
-    counted per ``(order_keys, bucket)`` with ``bucket = within_key div
-    bucket_windows``.  The running sum is taken over that small count table,
-    then each bucket numbers its own rows.  Adds column ``i``.
+    ``order_keys`` must end with the key that identifies a record; the
+    buckets are ``(order_keys, within_key div bucket_windows)``.
     """
     bucket = F.floor(F.col(within_key) / F.lit(bucket_windows)).cast("long")
     w = windows.withColumn("_nb", bucket)
-    counts = w.groupBy(*order_keys, "_nb").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (record, bucket): small enough to order in a single task.
-    # The join is left to adaptive execution, which broadcasts this table once
-    # its real size is known; counting it up front would run the upstream twice.
-    running = Window.orderBy(*order_keys, "_nb").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select(
-        *order_keys, "_nb", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base")
-    )
-    in_bucket = Window.partitionBy(*order_keys, "_nb").orderBy(within_key)
-    return (
-        w.join(bases, [*order_keys, "_nb"])
-        .withColumn("i", F.col("_base") + F.row_number().over(in_bucket) - 1)
-        .drop("_nb", "_base")
-    )
+    return number_rows(w, (), (*order_keys, "_nb"), (within_key,)).drop("_nb")

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rhythmwin.operators import batches as B
 from rhythmwin.operators import datasets as DS
 from rhythmwin.operators import evaluation as E
 from rhythmwin.operators import runlogs as R
@@ -23,7 +24,7 @@ from rhythmwin.plans import datasets as D
 from rhythmwin.plans import pipeline as P
 from rhythmwin.plans import reports as RP
 from rhythmwin.session import shared_dir
-from rhythmwin.settings import DatasetSettings, SplitSettings
+from rhythmwin.settings import DatasetSettings, SplitSettings, TrainSettings
 from rhythmwin.sources import inventory as INV
 from rhythmwin.sources import signals as SIG
 from rhythmwin.sources.archive import Archive
@@ -163,6 +164,14 @@ def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
     return DS.shape_report(dataset_of(spark, root).read())
 
 
+def epoch_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Training step of every manifest window in every epoch (shipped training settings)."""
+    t = TrainSettings()
+    return B.epoch_batches(
+        manifest_of(spark, root), t.batch_size, t.shuffle, t.seed, t.epochs, t.steps_per_epoch
+    )
+
+
 # ---------------------------------------------------------------- raw archive
 
 
