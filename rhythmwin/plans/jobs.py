@@ -23,6 +23,7 @@ from rhythmwin.operators import windows as W
 from rhythmwin.plans import datasets as D
 from rhythmwin.plans import pipeline as P
 from rhythmwin.plans import reports as RP
+from rhythmwin.plans import training as TR
 from rhythmwin.session import shared_dir
 from rhythmwin.settings import DatasetSettings, SplitSettings, TrainSettings
 from rhythmwin.sources import inventory as INV
@@ -164,6 +165,31 @@ def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
     return DS.shape_report(dataset_of(spark, root).read())
 
 
+def run_folder(spark: SparkSession, root: str) -> TR.RunFolder:
+    """Folder of the training run with the shipped settings."""
+    name = TR.run_name(DatasetSettings(), TrainSettings())
+    return TR.RunFolder(spark, f"{workspace(spark, root)}/runs/{name}")
+
+
+def train_window_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the class-weighted classifier, pick the epoch on val, save it and
+    return the per-class report of val and test."""
+    store = dataset_of(spark, root)
+    source = Archive(spark, root).fingerprint(DATASET_INPUTS)
+    return TR.train_classifier(store, run_folder(spark, root), DatasetSettings(), TrainSettings(), source)
+
+
+def apply_saved_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the saved classifier (training it first if there is none for the
+    current input) and score every val and test window."""
+    store = dataset_of(spark, root)
+    run = run_folder(spark, root)
+    info = TR.saved_model_info(spark, run)
+    if info is None or info.get("source") != Archive(spark, root).fingerprint(DATASET_INPUTS):
+        train_window_classifier(spark, root)
+    return TR.apply_saved(store, run)
+
+
 def epoch_batches(spark: SparkSession, root: str) -> DataFrame:
     """Training step of every manifest window in every epoch (shipped training settings)."""
     t = TrainSettings()
