@@ -28,6 +28,7 @@ from rhythmwin.session import shared_dir
 from rhythmwin.settings import DatasetSettings, SplitSettings, TrainSettings
 from rhythmwin.sources import inventory as INV
 from rhythmwin.sources import signals as SIG
+from rhythmwin.sources import tensors as TEN
 from rhythmwin.sources.archive import Archive
 from rhythmwin.sources.stages import StageStore
 
@@ -165,6 +166,16 @@ def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
     return DS.shape_report(dataset_of(spark, root).read())
 
 
+def export_tensor_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Export every chunk of the window dataset as five array files and
+    return the stored receipt of each chunk (written or mixed_shapes)."""
+    store = dataset_of(spark, root)
+    folder = store.folder + "/export"
+    receipts = TEN.export_chunks(store.read(), folder)
+    receipts.write.mode("overwrite").parquet(folder + "_receipts")
+    return spark.read.parquet(folder + "_receipts")
+
+
 def run_folder(spark: SparkSession, root: str) -> TR.RunFolder:
     """Folder of the training run with the shipped settings."""
     name = TR.run_name(DatasetSettings(), TrainSettings())
