@@ -55,9 +55,11 @@ def estimated_bytes(df: DataFrame) -> int | None:
     from above.
     """
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    # py4j hands a Scala BigInt over as a Python int, older bridges as an object.
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
