@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rhythmwin.functions.scalars import argmax_first
+from rhythmwin.operators.windows import number_rows
 from rhythmwin.session import join_small
 
 GROUP = ("run_id", "epoch", "split")
@@ -130,16 +131,24 @@ def best_epochs(summary: DataFrame) -> DataFrame:
     )
 
 
-def prefix_rows(scored: DataFrame, n_per_group, order_cols, keys=("run_id", "epoch")) -> DataFrame:
-    """The first ``n_per_group`` rows of each group in ``order_cols`` order.
+# Start samples per numbering block of an evaluation prefix: rows are counted
+# per (subject, record, block), so no task orders a whole split of a run.
+PREFIX_BLOCK_SAMPLES = 1 << 22
+
+
+def prefix_rows(scored: DataFrame, n_per_group, keys=("run_id", "epoch")) -> DataFrame:
+    """The first ``n_per_group`` rows of each group in (subject_id, record,
+    start_sample) order.
 
     ``n_per_group`` is a column (it may differ per run); a value of 0 or less
-    keeps every row.  The ``row_number`` filter lets Spark keep only a
-    per-partition top-n before rows are shuffled.
+    keeps every row.  Positions come from :func:`number_rows`, bucketed by
+    subject, record and a block of start samples.
     """
-    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
-    limited = scored.withColumn("_rn", rn)
-    return limited.where((n_per_group <= 0) | (F.col("_rn") <= n_per_group)).drop("_rn")
+    block = F.floor(F.col("start_sample") / F.lit(PREFIX_BLOCK_SAMPLES)).cast("long")
+    numbered = number_rows(
+        scored.withColumn("_pb", block), tuple(keys), ("subject_id", "record", "_pb"), ("start_sample",)
+    )
+    return numbered.where((n_per_group <= 0) | (F.col("i") < n_per_group)).drop("_pb", "i")
 
 
 def log_sum_exp(z):

@@ -51,19 +51,37 @@ def split_sizes(n, settings: SplitSettings = SplitSettings()):
     return n_train, n_val, n.cast("long") - n_train - n_val
 
 
+# Subjects are numbered in hash order per bucket of the hash's first hex
+# digits (16**4 = 65,536 buckets), so no task orders every subject; only the
+# per-bucket count table, at most 65,536 rows, is ordered as a whole.
+SUBJECT_BUCKET_HEX_DIGITS = 4
+
+
 def subject_split_map(subjects: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Assign every distinct ``subject_id`` to train, val or test.
 
     The order is ``md5(seed:subject_id)`` with the subject id as tie-break.
-    The ranking runs over distinct subjects only, one row per person.
+    Positions are counted per hash-prefix bucket: a running sum over the
+    small bucket-count table gives each bucket its first position and the
+    total ``n``; each bucket then numbers its own subjects.
     """
     settings.check()
     distinct = subjects.select("subject_id").where(F.col("subject_id").isNotNull()).distinct()
     key = F.md5(F.concat(F.lit(f"{settings.seed}:"), F.col("subject_id")))
-    ranked = distinct.select(
-        "subject_id",
-        F.row_number().over(Window.orderBy(key, "subject_id")).alias("pos"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"),
+    keyed = distinct.select(
+        "subject_id", key.alias("_key"), F.substring(key, 1, SUBJECT_BUCKET_HEX_DIGITS).alias("_b")
+    )
+    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select(
+        "_b",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
+        F.sum("_n").over(Window.partitionBy()).alias("n"),
+    )
+    in_bucket = Window.partitionBy("_b").orderBy("_key", "subject_id")
+    # bases has one row per bucket, so its size is bounded by the bucket count.
+    ranked = keyed.join(F.broadcast(bases), "_b").select(
+        "subject_id", "n", (F.col("_base") + F.row_number().over(in_bucket)).alias("pos")
     )
     n_train, n_val, _ = split_sizes("n", settings)
     split = (

@@ -222,7 +222,7 @@ def partial_evaluation(predictions: DataFrame, train_runs: DataFrame, max_batche
     runs = E.run_classes(train_runs).join(train_runs.select("run_id", "batch_size"), "run_id")
     scored = E.valid_scored(predictions.where(F.col("split") == "val"), runs)
     cap = F.lit(max_batches) * F.col("batch_size")
-    prefix = E.prefix_rows(scored, cap, ["subject_id", "record", "start_sample"])
+    prefix = E.prefix_rows(scored, cap)
     keys = ("run_id", "epoch")
     metrics = E.class_metrics(E.confusion_matrix(prefix, keys), keys)
     return E.summary_metrics(metrics, keys).select("run_id", "epoch", "rows", "accuracy", "macro_f1")

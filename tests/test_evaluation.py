@@ -51,3 +51,26 @@ def test_weighted_cross_entropy_by_hand(spark):
     lse2 = math.log(1.0 + math.exp(2.0))
     expected = (w0 * (lse - 1.0) + w1 * lse + w1 * (lse2 - 2.0)) / (w0 + 2 * w1)
     assert abs(ce.loss - expected) < 1e-12
+
+
+def test_prefix_keeps_the_first_rows_in_subject_record_sample_order(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    # Made-up rows: starts spread over several numbering blocks per record.
+    rows = [
+        (run, epoch, f"s{rng.randint(0, 4)}", f"{rng.randint(100, 106)}", rng.randint(0, 3) * E.PREFIX_BLOCK_SAMPLES + rng.randint(0, 9999))
+        for run in ("a", "b") for epoch in (0, 1) for _ in range(400)
+    ]
+    df = spark.createDataFrame(rows, "run_id string, epoch int, subject_id string, record string, start_sample bigint")
+    caps = {"a": 137, "b": 0}
+    cap = F.when(F.col("run_id") == "a", F.lit(137)).otherwise(F.lit(0))
+    got = sorted(tuple(r) for r in E.prefix_rows(df.repartition(6), cap).collect())
+    expected = []
+    for run in ("a", "b"):
+        for epoch in (0, 1):
+            group = sorted((r for r in rows if r[0] == run and r[1] == epoch), key=lambda r: (r[2], r[3], r[4]))
+            expected += group[: caps[run]] if caps[run] > 0 else group
+    assert got == sorted(expected)

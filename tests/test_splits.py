@@ -34,3 +34,20 @@ def test_ratios_must_sum_to_one():
 
     with pytest.raises(ValueError):
         SplitSettings(train=0.7, val=0.2, test=0.2).check()
+
+
+def test_split_map_matches_a_full_sort_by_the_seeded_hash(spark):
+    import hashlib
+
+    # Made-up subject ids, enough to fill many hash buckets.
+    ids = [f"p{i}" for i in range(3000)] + ["", " x", "p7"]
+    subjects = spark.createDataFrame([(s,) for s in ids], "subject_id string").repartition(7)
+    got = {r.subject_id: r.split for r in subject_split_map(subjects).collect()}
+    distinct = sorted(set(ids), key=lambda s: (hashlib.md5(f"42:{s}".encode()).hexdigest(), s))
+    n = len(distinct)
+    n_train, n_val = round(0.7 * n), round(0.15 * n)
+    expected = {
+        s: "train" if i < n_train else "val" if i < n_train + n_val else "test"
+        for i, s in enumerate(distinct)
+    }
+    assert got == expected
