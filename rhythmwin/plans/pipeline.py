@@ -142,7 +142,9 @@ def splits_stage(
 
 
 def build_segments(splits: DataFrame, annotations: DataFrame) -> DataFrame:
-    context = splits.select("record", "subject_id", "split", "fs", "sig_len")
+    # A record named by two identical metadata rows has two split rows; its
+    # segments are still produced once.
+    context = splits.select("record", "subject_id", "split", "fs", "sig_len").distinct()
     segs = markers_to_segments(marker_labels(annotations, dedupe=False), context)
     return with_seconds(segs).select(*SEGMENT_COLUMNS)
 
