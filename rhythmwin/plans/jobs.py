@@ -3,12 +3,16 @@
 A job reads the raw tables below ``root``, runs one stage or report and
 returns its result as a DataFrame.  Jobs that persist a table write it below
 the session's shared folder (``spark.checkpoint.dir``), in a workspace named
-after the archive, and return the table read back.
+after the archive, and return the table read back.  Stage tables carry a
+stamp of their settings and of the raw files they were built from; reports
+read a stage table whose stamp is current instead of rebuilding it.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ from rhythmwin.sources import inventory as INV
 from rhythmwin.sources import signals as SIG
 from rhythmwin.sources import tensors as TEN
 from rhythmwin.sources.archive import Archive
+from rhythmwin.sources.params import read_params, write_params
 from rhythmwin.sources.stages import StageStore
 
 
@@ -43,32 +48,71 @@ def stage_store(spark: SparkSession, root: str) -> StageStore:
     return StageStore(spark, workspace(spark, root) + "/stages")
 
 
-# ---------------------------------------------------------------- lazy inputs
+# ---------------------------------------------------------------- stage tables
 
+# Raw tables each stage table is derived from.
+STAGE_INPUTS = {
+    "index": ("header_files", "record_files"),
+    "splits": ("header_files", "record_files", "subject_meta"),
+    "segments": ("annotations", "header_files", "record_files", "subject_meta"),
+    "manifest": ("annotations", "dat_blocks", "header_files", "record_files", "subject_meta"),
+}
 
-def index_of(spark: SparkSession, root: str) -> DataFrame:
-    return P.build_index(Archive(spark, root))
+
+def _stage_stamp(spark: SparkSession, root: str, table: str, settings: dict) -> dict:
+    """Settings of a stage table and the fingerprint of the raw files it reads."""
+    return {"fingerprint": Archive(spark, root).fingerprint(STAGE_INPUTS[table]), **settings}
+
+
+def _write_stage(spark: SparkSession, root: str, table: str, settings: dict, build) -> DataFrame:
+    """Run ``build`` (which writes the stage table) and stamp the table.
+
+    The stamp is taken before the build, so input that changes while the
+    stage runs makes the table stale rather than wrongly current.
+    """
+    stamp = _stage_stamp(spark, root, table, settings)
+    out = build()
+    write_params(spark, stage_store(spark, root).path(table + "_source"), stamp)
+    return out
+
+
+def _current_stage(spark: SparkSession, root: str, table: str, settings: dict, build) -> DataFrame:
+    """The stored stage table when it was built from the current raw files with
+    these settings; otherwise the stage runs first.
+
+    Reports read stage tables this way, so the raw annotations and signal
+    bytes are scanned once per change of the archive, not once per report.
+    """
+    store = stage_store(spark, root)
+    stamp = _stage_stamp(spark, root, table, settings)
+    if store.exists(table) and read_params(spark, store.path(table + "_source")) == stamp:
+        return store.read(table)
+    return _write_stage(spark, root, table, settings, build)
 
 
-# Archives whose split rules already passed in this application; the raw
-# tables are read-only inputs, so the rules need not be rerun per report.
-_SPLITS_CHECKED: set[tuple[str, str]] = set()
+def _settings(obj) -> dict:
+    return json.loads(json.dumps(dataclasses.asdict(obj)))
+
+
+def index_of(spark: SparkSession, root: str) -> DataFrame:
+    return _current_stage(spark, root, "index", {}, lambda: build_record_index(spark, root))
 
 
 def splits_of(spark: SparkSession, root: str) -> DataFrame:
-    a = Archive(spark, root)
-    key = (spark.sparkContext.applicationId, root)
-    splits = P.build_splits(P.build_index(a), a.subject_meta, SplitSettings(), check=key not in _SPLITS_CHECKED)
-    _SPLITS_CHECKED.add(key)
-    return splits
+    return _current_stage(
+        spark, root, "splits", _settings(SplitSettings()), lambda: build_subject_splits(spark, root)
+    )
 
 
 def segments_of(spark: SparkSession, root: str) -> DataFrame:
-    a = Archive(spark, root)
-    return P.build_segments(splits_of(spark, root), a.annotations)
+    return _current_stage(spark, root, "segments", {}, lambda: build_segments(spark, root))
 
 
 def manifest_of(spark: SparkSession, root: str, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
+    if settings == DatasetSettings():
+        return _current_stage(
+            spark, root, "manifest", _settings(settings), lambda: build_window_manifest(spark, root)
+        )
     a = Archive(spark, root)
     return P.build_manifest(segments_of(spark, root), P.record_signal_lengths(a), settings)
 
@@ -78,32 +122,50 @@ def manifest_of(spark: SparkSession, root: str, settings: DatasetSettings = Data
 
 def build_record_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the record index of the archive and return it."""
-    return P.index_stage(Archive(spark, root), stage_store(spark, root))
+    return _write_stage(
+        spark, root, "index", {}, lambda: P.index_stage(Archive(spark, root), stage_store(spark, root))
+    )
 
 
 def build_subject_splits(spark: SparkSession, root: str) -> DataFrame:
     """Check the split rules, write the subject split table and return it."""
     a = Archive(spark, root)
-    return P.splits_stage(stage_store(spark, root), a.subject_meta, index=index_of(spark, root))
+    return _write_stage(
+        spark, root, "splits", _settings(SplitSettings()),
+        lambda: P.splits_stage(stage_store(spark, root), a.subject_meta, index=index_of(spark, root)),
+    )
 
 
 def build_segments(spark: SparkSession, root: str) -> DataFrame:
     """Write the segments table and return it."""
     a = Archive(spark, root)
-    return P.segments_stage(stage_store(spark, root), a.annotations, splits=splits_of(spark, root))
+    return _write_stage(
+        spark, root, "segments", {},
+        lambda: P.segments_stage(stage_store(spark, root), a.annotations, splits=splits_of(spark, root)),
+    )
 
 
 def build_window_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Write the window manifest with its parameters and return it."""
     a = Archive(spark, root)
-    return P.manifest_stage(
-        stage_store(spark, root), a, DatasetSettings(), overwrite=True, segments=segments_of(spark, root)
+    settings = DatasetSettings()
+    return _write_stage(
+        spark, root, "manifest", _settings(settings),
+        lambda: P.manifest_stage(
+            stage_store(spark, root), a, settings, overwrite=True, segments=segments_of(spark, root)
+        ),
     )
 
 
 def run_data_stages(spark: SparkSession, root: str) -> DataFrame:
     """Run all four data stages in order and report each table's row count."""
-    return P.run_data_stages(Archive(spark, root), stage_store(spark, root))
+    counts = [
+        ("index", "index", build_record_index(spark, root).count()),
+        ("splits", "splits", build_subject_splits(spark, root).count()),
+        ("segments", "segments", build_segments(spark, root).count()),
+        ("manifest", "manifest", build_window_manifest(spark, root).count()),
+    ]
+    return spark.createDataFrame(counts, "stage string, table_name string, rows bigint")
 
 
 def windows_past_signal(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +189,15 @@ def dataset_store(spark: SparkSession, root: str, settings: DatasetSettings = Da
 def build_window_dataset(spark: SparkSession, root: str, overwrite: bool = False) -> DataFrame:
     """Cut the manifest windows out of the decoded signals and write the dataset.
 
-    The manifest stage runs first and is stored; the dataset goes to a
+    The stored manifest is used when it is current (else the manifest stage
+    runs first); the dataset goes to a
     folder named by the dataset tag, partitioned by split, with its
     parameters beside it.  Other parameters under the same tag are refused
     unless ``overwrite``.
     """
     a = Archive(spark, root)
     settings = DatasetSettings()
-    manifest = build_window_manifest(spark, root)
+    manifest = manifest_of(spark, root, settings)
     windows = D.cut_windows(manifest, a.dat_blocks, INV.parse_headers(a.header_files), settings)
     return dataset_store(spark, root, settings).write(
         manifest, windows, overwrite, a.fingerprint(DATASET_INPUTS)
