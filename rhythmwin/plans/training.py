@@ -20,6 +20,7 @@ Everything the job logs is a table or file below its run folder:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -128,21 +129,36 @@ def train_classifier(
     ).withColumn("fv", array_to_vector("features")).cache()
     val_rows = feats.where(F.col("split") == "val")
 
-    step_rows, epoch_rows, models = [], [], []
-    for epoch in range(train.epochs):
-        lr = LogisticRegression(
-            featuresCol="fv", labelCol="label", weightCol="weight", family="multinomial",
-            maxIter=train.iters_per_epoch * (epoch + 1), regParam=train.reg_param, tol=1e-12,
-            standardization=True,
-        )
-        model = lr.fit(train_rows)
-        models.append(model)
+    lr = LogisticRegression(
+        featuresCol="fv", labelCol="label", weightCol="weight", family="multinomial",
+        regParam=train.reg_param, tol=1e-12, standardization=True,
+    )
+    # Epoch e is the optimiser stopped after iters_per_epoch * (e + 1)
+    # iterations.  The fits are independent jobs over the cached train rows, so
+    # a small thread pool submits them together, as Spark's own model tuning
+    # does with its parallelism setting.
+    grid = [{lr.maxIter: train.iters_per_epoch * (e + 1)} for e in range(train.epochs)]
+    models: list = [None] * train.epochs
+    fits = lr.fitMultiple(train_rows, grid)
+    with ThreadPool(max(1, min(train.fit_parallelism, train.epochs))) as pool:
+        for index, model in pool.imap_unordered(lambda _: next(fits), range(train.epochs)):
+            models[index] = model
+
+    step_rows, epoch_rows = [], []
+    val_scored = None
+    for epoch, model in enumerate(models):
         history = model.summary.objectiveHistory
         step_rows.extend((rid, epoch, i, float(v)) for i, v in enumerate(history))
         scored = score(model, val_rows).withColumn("run_id", F.lit(rid)).withColumn("epoch", F.lit(epoch))
-        summary = _evaluated(scored, runs)[2].first()
+        val_scored = scored if val_scored is None else val_scored.unionByName(scored)
+    # Val metrics of every epoch in one job: one row per epoch with val rows.
+    summaries = {}
+    if val_scored is not None:
+        summaries = {r["epoch"]: r for r in _evaluated(val_scored, runs)[2].collect()}
+    for epoch, model in enumerate(models):
+        summary = summaries.get(epoch)
         epoch_rows.append(
-            (rid, epoch, float(history[-1]),
+            (rid, epoch, float(model.summary.objectiveHistory[-1]),
              float(summary["accuracy"]) if summary else 0.0, float(summary["macro_f1"]) if summary else 0.0)
         )
     train_rows.unpersist()

@@ -88,4 +88,6 @@ class TrainSettings:
     profile_batches: int = 150
     iters_per_epoch: int = 30
     reg_param: float = 1e-4
+    # Epoch fits submitted together (each is its own Spark job).
+    fit_parallelism: int = 3
     extra: dict = field(default_factory=dict)
