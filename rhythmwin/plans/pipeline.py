@@ -31,7 +31,7 @@ from rhythmwin.operators.splits import (
     unassigned_subjects,
 )
 from rhythmwin.operators.windows import majority_labels, number_windows, touched_windows
-from rhythmwin.session import join_small
+from rhythmwin.session import cut_lineage, join_small
 from rhythmwin.settings import DatasetSettings, SplitSettings
 from rhythmwin.sources.archive import Archive
 from rhythmwin.sources.inventory import INDEX_COLUMNS, parse_headers, record_index, scan_subject_metadata
@@ -201,6 +201,10 @@ def build_manifest(
     """The window manifest: kept windows that the signal covers, numbered into chunks."""
     kept = join_small(majority_windows(segments, settings), lengths.select("record", "have"), "record")
     kept = kept.where(F.col("end_sample") <= F.col("have"))
+    # Numbering counts the kept windows per bucket and then numbers them, so
+    # it reads them twice; they are materialised once in the shared folder so
+    # the signal-length scan and the window labelling run a single time.
+    kept = cut_lineage(kept)
     numbered = number_windows(kept, ("split", "subject_id", "record"), "k")
     size = F.lit(settings.chunk_size)
     return numbered.select(
