@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rhythmwin.functions.scalars import encode_label, seconds_to_samples
@@ -91,11 +91,20 @@ def split_problems(index: DataFrame, meta: DataFrame, kept: DataFrame, mapping:
 
 def raise_split_problems(problems: DataFrame) -> None:
     """Fail on any offending row, naming the count and up to 20 examples per rule."""
-    found = (
-        problems.groupBy("rule")
-        .agg(F.count(F.lit(1)).alias("n"), F.slice(F.sort_array(F.collect_set("name")), 1, 20).alias("names"))
-        .collect()
-    )
+    counts = {r["rule"]: r["n"] for r in problems.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return
+    # Up to 20 example names per rule; the row_number limit is applied within
+    # each partition before the shuffle, so no task gathers every name.
+    first = Window.partitionBy("rule").orderBy("name")
+    examples: dict[str, list[str]] = {}
+    for r in (
+        problems.select("rule", "name").distinct()
+        .withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= 20)
+        .orderBy("rule", "name").collect()
+    ):
+        examples.setdefault(r["rule"], []).append(r["name"])
+    found = [{"rule": rule, "n": n, "names": examples.get(rule, [])} for rule, n in sorted(counts.items())]
     messages = {
         "orphan": "indexed record(s) have no subject",
         "unassigned": "record(s) got no split",

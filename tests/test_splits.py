@@ -51,3 +51,19 @@ def test_split_map_matches_a_full_sort_by_the_seeded_hash(spark):
         for i, s in enumerate(distinct)
     }
     assert got == expected
+
+
+def test_split_problems_name_counts_and_at_most_twenty_sorted_examples(spark):
+    import pytest
+
+    from rhythmwin.plans.pipeline import PipelineCheckError, raise_split_problems
+
+    rows = [("orphan", f"r{i:03d}") for i in range(30)] + [("orphan", "r000"), ("leak", "s9"), ("leak", "s1")]
+    problems = spark.createDataFrame(rows, "rule string, name string").repartition(4)
+    with pytest.raises(PipelineCheckError) as err:
+        raise_split_problems(problems)
+    message = str(err.value)
+    assert "2 subject(s) are in more than one split, e.g. s1, s9" in message
+    orphan_part = message.split("31 indexed record(s) have no subject, e.g. ")[1]
+    assert orphan_part.split(", ") == [f"r{i:03d}" for i in range(20)]
+    raise_split_problems(problems.where("false"))
