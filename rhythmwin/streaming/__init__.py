@@ -1,0 +1,10 @@
+"""Streaming: none.
+
+Every job reads finished archive tables and exits; recordings arrive as whole
+files, not as a stream.  An archive that grows is handled by the stage
+stamps in :mod:`rhythmwin.plans.jobs`: a changed input table makes the
+stored stage tables stale, and the next job rebuilds them.  The sliding and
+tumbling windows of this library are sample grids over a recording
+(:mod:`rhythmwin.operators.windows`), not event-time windows, so no
+watermark or state store is involved.
+"""
