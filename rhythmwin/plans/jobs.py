@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rhythmwin.operators import batches as B
+from rhythmwin.operators import channel_stats as CS
 from rhythmwin.operators import datasets as DS
 from rhythmwin.operators import evaluation as E
 from rhythmwin.operators import runlogs as R
@@ -224,6 +225,12 @@ def select_window_channels(spark: SparkSession, root: str, channels: str = "ecg2
     )
 
 
+def window_channel_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per record and channel: windows, samples, missing share, mean and std of
+    the dataset's window samples, to spot gain or lead problems before training."""
+    return CS.channel_stats(dataset_of(spark, root).read())
+
+
 def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
     """Chunks, windows and distinct (t, c) shapes of the window dataset."""
     return DS.shape_report(dataset_of(spark, root).read())
