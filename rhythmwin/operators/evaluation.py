@@ -181,3 +181,36 @@ def weighted_cross_entropy(scored: DataFrame, keys=GROUP) -> DataFrame:
         .groupBy(*keys)
         .agg((F.sum(F.col("w") * F.col("loss")) / F.sum("w")).alias("loss"))
     )
+
+
+# Equal-width confidence bins of the calibration report.
+CALIBRATION_BINS = 10
+
+
+def calibration(scored: DataFrame, keys=GROUP, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Confidence against accuracy per group and confidence bin.
+
+    Confidence is the softmax probability of the predicted class,
+    ``1 / sum(exp(z - max z))``; bin ``b`` holds confidences in
+    ``[b / bins, (b + 1) / bins)``, the last bin including 1.  Per bin: rows,
+    mean confidence, accuracy and gap = accuracy - mean confidence.
+    """
+    z = F.col("logits")
+    top = F.array_max(z)
+    conf = 1.0 / F.aggregate(z, F.lit(0.0), lambda acc, v: acc + F.exp(v - top))
+    rows = scored.select(
+        *keys, conf.alias("confidence"), (F.col("pred_id") == F.col("label_id")).cast("double").alias("hit")
+    )
+    binned = rows.withColumn(
+        "bin", F.least(F.floor(F.col("confidence") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    )
+    return (
+        binned.groupBy(*keys, "bin")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.avg("hit").alias("accuracy"),
+        )
+        .withColumn("gap", F.col("accuracy") - F.col("mean_confidence"))
+    )
+

@@ -488,6 +488,14 @@ def partial_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return RP.partial_evaluation(a.predictions, a.train_runs, max_batches=40)
 
 
+def classifier_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted-class probability against observed accuracy in ten bins per
+    run, epoch and split."""
+    return E.calibration(_scored(spark, root)).select(
+        "run_id", "epoch", "split", "bin", "rows", "mean_confidence", "accuracy", "gap"
+    )
+
+
 def weighted_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Class-weighted cross-entropy per run, epoch and split."""
     return E.weighted_cross_entropy(_scored(spark, root))

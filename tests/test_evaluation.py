@@ -74,3 +74,32 @@ def test_prefix_keeps_the_first_rows_in_subject_record_sample_order(spark):
             group = sorted((r for r in rows if r[0] == run and r[1] == epoch), key=lambda r: (r[2], r[3], r[4]))
             expected += group[: caps[run]] if caps[run] > 0 else group
     assert got == sorted(expected)
+
+
+def test_calibration_bins_match_a_loop(spark):
+    import math
+
+    # Made-up logits: a confident hit, a tie (confidence 1/2), a miss, and a
+    # row whose confidence is exactly 1 up to rounding.
+    rows = [
+        ("r", 0, "val", 0, [4.0, 0.0, 0.0]),
+        ("r", 0, "val", 1, [1.0, 1.0, 0.0 - 50]),
+        ("r", 0, "val", 2, [0.0, 3.0, 0.0]),
+        ("r", 0, "val", 1, [0.0, 800.0, 0.0]),
+    ]
+    preds = spark.createDataFrame(rows, PRED)
+    runs = spark.createDataFrame([("r", ["N", "AFIB", "AFL"])], RUNS)
+    got = {r.bin: r for r in E.calibration(E.valid_scored(preds, E.run_classes(runs))).collect()}
+    expected = {}
+    for *_, label, z in rows:
+        m = max(z)
+        conf = 1.0 / sum(math.exp(v - m) for v in z)
+        pred = z.index(m)
+        b = min(int(math.floor(conf * 10)), 9)
+        expected.setdefault(b, []).append((conf, float(pred == label)))
+    assert got.keys() == expected.keys()
+    for b, items in expected.items():
+        r = got[b]
+        assert r.rows == len(items)
+        assert math.isclose(r.mean_confidence, sum(c for c, _ in items) / len(items), rel_tol=1e-12)
+        assert math.isclose(r.accuracy, sum(h for _, h in items) / len(items), rel_tol=1e-12)
