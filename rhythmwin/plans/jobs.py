@@ -60,9 +60,19 @@ STAGE_INPUTS = {
 }
 
 
+# Version of the stage rules; raised whenever a stage's output for the same
+# input changes, so tables written under earlier rules are rebuilt.
+STAGE_RULES_VERSION = 2
+
+
 def _stage_stamp(spark: SparkSession, root: str, table: str, settings: dict) -> dict:
-    """Settings of a stage table and the fingerprint of the raw files it reads."""
-    return {"fingerprint": Archive(spark, root).fingerprint(STAGE_INPUTS[table]), **settings}
+    """Settings of a stage table, the rules version and the fingerprint of the
+    raw files it reads."""
+    return {
+        "fingerprint": Archive(spark, root).fingerprint(STAGE_INPUTS[table]),
+        "rules": STAGE_RULES_VERSION,
+        **settings,
+    }
 
 
 def _write_stage(spark: SparkSession, root: str, table: str, settings: dict, build) -> DataFrame:

@@ -37,3 +37,17 @@ def test_reports_reuse_current_stage_tables_and_rebuild_stale_ones(spark, data_d
     rebuilt = jobs.segments_of(spark, root)
     assert rebuilt.where(rebuilt.record == victim).count() == 0
     assert rebuilt.count() < n_before
+
+
+def test_a_new_rules_version_makes_stored_stages_stale(spark, data_dir, scratch, monkeypatch):
+    root = os.path.join(scratch, "archive")
+    os.makedirs(root)
+    copy_archive(os.path.join(data_dir, "sf0.001"), root)
+    stage = jobs.stage_store(spark, root).path("index")
+    jobs.index_of(spark, root).count()
+    stamp = os.path.getmtime(stage)
+    jobs.index_of(spark, root).count()
+    assert os.path.getmtime(stage) == stamp
+    monkeypatch.setattr(jobs, "STAGE_RULES_VERSION", jobs.STAGE_RULES_VERSION + 1)
+    jobs.index_of(spark, root).count()
+    assert os.path.getmtime(stage) != stamp
