@@ -7,10 +7,13 @@ a DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhythmwin.llm import exact_dedup, line_dedup, mixing, sharding, url_filter
+from rhythmwin.llm import exact_dedup, line_dedup, mixing, neighbours, packing, sharding, toxicity, url_filter
 from rhythmwin.llm.common import corpus_table
 
 #: Host and path prefix, and whether the rule allows.
@@ -23,6 +26,48 @@ URL_RULES = (
 )
 
 
+#: Documents that are scored as toxic from this value on.
+TOXIC_FROM = 0.3
+
+
+def tokenizer_json(path: str | None = None) -> str:
+    """A tokenizer file; by default the word tokenizer in the folder TOKENIZER_DIR."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
+
+
+def held_out():
+    """A quarter of the documents, from whose labels nothing is learnt."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    labels = corpus_table(spark, folder, "labels")
+    return toxicity.train(toxicity.training_texts(documents, labels, ~held_out()))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    documents = corpus_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, documents, folder))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("_toxicity").alias("score"),
+        (F.col("_toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def pack_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 2048."""
+    return packing.pack_documents(corpus_table(spark, folder, "documents"), tokenizer_json()).drop("ids")
+
+
+def find_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows for every twentieth embedding."""
+    vectors = corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of three or more lines that an earlier document has."""
     return line_dedup.remove_repeated_lines(corpus_table(spark, folder, "documents"))
