@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhythmwin.llm import exact_dedup, line_dedup, mixing, neighbours, packing, sharding, toxicity, url_filter
+from rhythmwin.llm import exact_dedup, line_dedup, mixing, neighbours, packing, sharding, shingle_join, toxicity, url_filter
 from rhythmwin.llm.common import corpus_table
 
 #: Host and path prefix, and whether the rule allows.
@@ -68,6 +68,11 @@ def find_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return shingle_join.near_duplicates(corpus_table(spark, folder, "documents"))
+
+
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of three or more lines that an earlier document has."""
     return line_dedup.remove_repeated_lines(corpus_table(spark, folder, "documents"))

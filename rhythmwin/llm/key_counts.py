@@ -1,0 +1,79 @@
+"""Document frequencies of hashed keys, such as shingles, for every key of every text.
+
+Texts are dealt to chunks.  Each chunk sends its keys, packed as 32-bit numbers,
+to the tasks that own their ranges; these count them and send back one byte for
+each key, in the order in which they came.  So a key costs about five bytes of
+shuffle, and the texts themselves are shuffled once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Bytes of text of a chunk, and of the texts whose keys one range holds.
+CHUNK_BYTES, RANGE_BYTES = 2 << 20, 32 << 20
+
+#: From texts to the keys of all (64-bit hashes, distinct within a text) and their number for each text.
+Keys = Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]]
+
+
+def frequency_class(counts: np.ndarray) -> np.ndarray:
+    """Binary digits of a count: 1 for one text, 2 for two or three, 3 for four to seven, and so on."""
+    return np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
+
+
+def sorted_texts(texts: pd.DataFrame) -> pd.DataFrame:
+    """A chunk's rows in an order that does not depend on how they arrived."""
+    return texts.sort_values(["doc_id", "text"], na_position="first", ignore_index=True)
+
+
+def with_key_counts(
+    docs: DataFrame, keys: Keys, use: Callable[[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray], Iterable[pd.DataFrame]], schema: str
+) -> DataFrame:
+    """Apply ``use`` to chunks of ``docs`` (doc_id, text), their keys, the keys per text and each key's frequency class.
+
+    Two keys that agree in their leading bits count as one, so a class may be
+    too high for one key in many thousands, but never too low.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(0, int(size // RANGE_BYTES).bit_length())
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK_BYTES + 1)).cast("int").alias("chunk")
+    texts = docs.select("doc_id", "text", chunk)
+
+    def ranges(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys' places in the order of their ranges, and where each range ends."""
+        own = (found >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(found), np.int64)
+        return np.argsort(own, kind="stable"), np.cumsum(np.bincount(own, minlength=1 << bits))
+
+    def send(rows: pd.DataFrame) -> pd.DataFrame:
+        found, _ = keys(sorted_texts(rows)["text"].tolist())
+        order, ends = ranges(found)
+        packed = (found[order] << np.uint64(bits) >> np.uint64(32)).astype("<u4")
+        parts = [p.tobytes() for p in np.split(packed, ends[:-1])]
+        return pd.DataFrame({"chunk": int(rows["chunk"].iloc[0]), "part": np.arange(1 << bits), "keys": parts})
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        ends = np.cumsum([len(k) // 4 for k in rows["keys"]])
+        packed = np.frombuffer(b"".join(rows["keys"]), "<u4")
+        order = np.argsort(packed, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], np.diff(packed[order]) != 0])) if len(packed) else np.empty(0, np.int64)
+        times = np.diff(np.append(first, len(packed)))
+        classes = np.empty(len(packed), np.uint8)
+        classes[order] = np.repeat(frequency_class(times), times)
+        return pd.DataFrame({"chunk": rows["chunk"], "part": rows["part"], "classes": [c.tobytes() for c in np.split(classes, ends[:-1])]})
+
+    def join(rows: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        rows = sorted_texts(rows)
+        found, number = keys(rows["text"].tolist())
+        classes = np.empty(len(found), np.uint8)
+        classes[ranges(found)[0]] = np.frombuffer(b"".join(counted.sort_values("part")["classes"]), np.uint8)
+        return use(rows, found, number, classes)
+
+    sent = texts.groupBy("chunk").applyInPandas(send, "chunk int, part int, keys binary")
+    counted = sent.groupBy("part").applyInPandas(count, "chunk int, part int, classes binary")
+    return texts.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(join, schema)

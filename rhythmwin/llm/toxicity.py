@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rhythmwin.session import ensure_importable
@@ -153,10 +153,10 @@ def sentence_margins(starts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.where(again, 0, added), starts)
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, allowed) -> pd.DataFrame:
-    """Bounded hash-random samples of both classes: ``words`` and ``toxic``."""
+def training_texts(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> pd.DataFrame:
+    """Bounded hash-random samples of both classes, from labelled rows that ``allowed`` admits: text and toxic."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = known.where(allowed).withColumn("draw", F.xxhash64("doc_id"))
+    drawn = known.where(F.lit(True) if allowed is None else allowed).withColumn("draw", F.xxhash64("doc_id"))
     chosen = drawn.where("toxic = 1").orderBy("draw").limit(MOST_TOXIC).union(drawn.where("toxic = 0").orderBy("draw").limit(MOST_CLEAN))
     chosen = chosen.select(F.col("doc_id").alias("_labelled"), "toxic")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("text", "toxic")
