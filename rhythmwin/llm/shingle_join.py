@@ -7,10 +7,10 @@ prefix is extended by one shingle for each class that it meets, and pairs of
 shingles of one class are indexed: a longer prefix, but far fewer accidental
 candidates.  Candidates are then verified on their whole sets.
 
-Groups of near copies may be large, so not all of their pairs are formed.  Each
-index entry compares its members with one leader.  Members that are connected
-by then need no more; the others are compared unless their distances to the
-leader already rule a link out (the Jaccard distance is a metric).
+Groups of near copies may be large, so their pairs are never listed.  Each index
+entry compares its members with one leader.  Where that connects them all,
+nothing is left to find; the other families are compared in blocks, and a block
+reports one link for each two components that it connects.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ WORDS = 5
 RARE = 4
 #: Frequent shingles of a set for each class that they are dealt to.
 CLASS_SHINGLES = 8
+#: Sets and shingles of a block, and shingles that are compared at once.
+BLOCK_SETS, BLOCK_SHINGLES, COLUMNS = 1024, 1 << 20, 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -163,6 +165,41 @@ def links(compared: DataFrame, percent: int) -> DataFrame:
     return compared.where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent).select("a", "b")
 
 
+def linked(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """A link (a, b) for each two components of ``rows`` that have one."""
+    tokens = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
+    size = np.array([len(t) for t in tokens])
+    _, column, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    several = count > 1
+    column, owner = np.where(several, np.cumsum(several) - 1, -1)[column], np.repeat(np.arange(len(size)), size)
+    common = np.zeros((len(size), len(size)), np.float32)
+    for first in range(0, int(several.sum()), COLUMNS):
+        at = (column >= first) & (column < first + COLUMNS)
+        has = np.zeros((len(size), COLUMNS), np.float32)
+        has[owner[at], column[at] - first] = 1
+        common += has @ has.T
+    i, j = np.nonzero(np.triu(common * 100 >= percent * (size[:, None] + size - common), 1))
+    key, part = rows["key"].to_numpy(), rows["component"].to_numpy()
+    found = pd.DataFrame({"a": key[i], "b": key[j], "low": np.minimum(part[i], part[j]), "high": np.maximum(part[i], part[j])})
+    return found[found["low"] < found["high"]].drop_duplicates(["low", "high"])[["a", "b"]]
+
+
+def family_links(compared: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different components that share a leader.
+
+    A family is cut into blocks of bounded size, and each two blocks meet in one task.
+    """
+    members = compared.select(F.col("a").alias("lead"), F.col("b").alias("key"), F.col("nb").alias("n"))
+    members = members.join(joined, F.col("key") == F.col("node"), "left").select("lead", "key", "n", F.coalesce("component", "key").alias("component"))
+    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
+    open_ = members.groupBy("lead").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks).where("low < high")
+    block, other = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = members.join(open_.select("lead", "blocks"), "lead").join(sets.select("key", "tokens"), "key")
+    met = placed.select("lead", "key", "component", "tokens", block.alias("block"), other.alias("other"))
+    met = met.select("lead", "key", "component", "tokens", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    return met.groupBy("lead", "one", "two").applyInPandas(lambda rows: linked(rows, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -181,32 +218,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found.where("tokens is not null").groupBy("key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("tokens").alias("tokens"))
     )
     indexed = index(sets)
-    leaders = indexed.groupBy("entry").agg(F.min("key").alias("lead"), F.max("key").alias("last")).where("lead < last").drop("last")
-    members = stored(indexed.join(leaders, "entry"))
-    compared = stored(shared(members.where("key <> lead").select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct(), sets))
-    first = components(links(compared, percent))
-
-    far = 1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))
-    away = compared.select(F.col("a").alias("lead"), F.col("b").alias("key"), far.alias("far"))
-    known = (
-        members.where("key <> lead")
-        .join(away, ["lead", "key"])
-        .join(first.withColumnRenamed("node", "key"), "key", "left")
-        .select("entry", "key", "n", "far", F.coalesce("component", "key").alias("component"))
-    )
-    mixed_entries = known.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    known = stored(known.join(mixed_entries.select("entry"), "entry"))
-    sizes = known.groupBy("entry", "component").count()
-    main = sizes.groupBy("entry").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
-    odd = known.join(main, "entry").where("component <> main").drop("main").toDF("entry", "key1", "n1", "far1", "component1")
-    rest = (
-        odd.join(known, "entry")
-        .where("component1 <> component and 4 * least(n, n1) >= 3 * greatest(n, n1) and abs(far - far1) <= 0.25 + 1e-9")
-        .select(F.least("key", "key1").alias("a"), F.greatest("key", "key1").alias("b"))
-        .distinct()
-    )
-    more = links(shared(rest, sets), percent)
-    joined = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    leaders = indexed.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last")
+    pairs = indexed.join(leaders, "entry").where("key <> a").select("a", F.col("key").alias("b")).distinct()
+    compared = stored(shared(pairs, sets))
+    joined = components(links(compared, percent))
+    named = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    joined = components(named.union(family_links(compared, joined, sets, percent)))
 
     # Every set names its smallest document, every component its smallest set's.
     named = found.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least")).join(joined, F.col("key") == F.col("node"), "left")
