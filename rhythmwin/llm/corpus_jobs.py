@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhythmwin.llm import exact_dedup, line_dedup, mixing, neighbours, packing, sharding, shingle_join, toxicity, url_filter
+from rhythmwin.llm import exact_dedup, line_dedup, mixing, neighbours, packing, sharding, shingle_join, suffix_dedup, toxicity, url_filter
 from rhythmwin.llm.common import corpus_table
 
 #: Host and path prefix, and whether the rule allows.
@@ -73,6 +73,11 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.near_duplicates(corpus_table(spark, folder, "documents"))
 
 
+def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has."""
+    return suffix_dedup.repeated_substrings(corpus_table(spark, folder, "documents")).drop("spans")
+
+
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of three or more lines that an earlier document has."""
     return line_dedup.remove_repeated_lines(corpus_table(spark, folder, "documents"))

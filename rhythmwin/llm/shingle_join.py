@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rhythmwin.llm.common import stored
 from rhythmwin.llm.components import components
-from rhythmwin.llm.key_counts import with_key_counts
+from rhythmwin.llm.key_facts import text_bytes, with_key_facts
 from rhythmwin.session import ensure_importable
 
 #: Words of a shingle.
@@ -55,7 +55,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def shingles(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text in ascending order, and their number.
 
     A text with fewer words than a shingle has one, the whole; one without words none.
@@ -63,7 +63,7 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     if len(_HASHES) > 500_000:
         _HASHES.clear()
     out = []
-    for text in texts:
+    for text in rows["text"]:
         words = (text or "").encode().translate(LOWER).split()
         hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
         width = min(WORDS, len(words))
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ensure_importable(spark)
     percent = 75
     schema = "doc_id long, n long, key long, rare int, tokens binary"
-    found = stored(with_key_counts(docs, shingles, candidate_sets, schema))
+    found = stored(with_key_facts(docs.select("doc_id", "text"), text_bytes(docs), shingles, candidate_sets, schema))
     # Equal sets are one from here on; their key is a hash, so its order is random.
     sets = stored(
         found.where("tokens is not null").groupBy("key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("tokens").alias("tokens"))
