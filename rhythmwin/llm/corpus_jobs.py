@@ -42,7 +42,7 @@ def held_out():
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
     labels = corpus_table(spark, folder, "labels")
-    return toxicity.train(toxicity.training_texts(documents, labels, ~held_out()))
+    return toxicity.train_on(toxicity.training_texts(documents, labels, ~held_out()))
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ its most toxic sentence does.
 
 from __future__ import annotations
 
-from collections import Counter
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,7 +94,7 @@ def kernel(words: list[bytes], landmarks: list[bytes], sentence: np.ndarray | No
     out = np.zeros((sentence[-1] + 1 if len(words) else 0, len(landmarks)), np.float32)
     for w, f, d in subsequences(*letters(words)):
         at = np.flatnonzero(column[f])
-        for part in np.array_split(at, len(at) // 50_000 + 1):
+        for part in np.array_split(at, len(at) // 10_000 + 1):
             if len(part):
                 owner = sentence[w[part]]
                 first = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -153,41 +153,42 @@ def sentence_margins(starts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.where(again, 0, added), starts)
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> pd.DataFrame:
+def training_texts(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> DataFrame:
     """Bounded hash-random samples of both classes, from labelled rows that ``allowed`` admits: text and toxic."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.where(F.lit(True) if allowed is None else allowed).withColumn("draw", F.xxhash64("doc_id"))
     chosen = drawn.where("toxic = 1").orderBy("draw").limit(MOST_TOXIC).union(drawn.where("toxic = 0").orderBy("draw").limit(MOST_CLEAN))
     chosen = chosen.select(F.col("doc_id").alias("_labelled"), "toxic")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("text", "toxic")
-    return texts.toPandas()
-
-
-def telling_words(bags: list[set[bytes]], toxic: np.ndarray, count: int) -> list[bytes]:
-    """Landmarks: half the words that tell toxic documents apart best, half common ones."""
-    seen = [Counter(), Counter()]
-    for bag, t in zip(bags, toxic, strict=True):
-        seen[int(t)].update(bag)
-    n = [max(1, int((toxic == k).sum())) for k in (0, 1)]
-    long = [w for w in seen[0] | seen[1] if (CODES[np.frombuffer(w, np.uint8)] > 0).sum() >= LETTERS]
-    gain = {w: (seen[1][w] / n[1] - 2 * seen[0][w] / n[0], w) for w in long}
-    first = sorted(long, key=gain.get, reverse=True)[: count // 2]
-    rest = sorted(set(long) - set(first), key=lambda w: (-seen[0][w], w))[: count - len(first)]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("text", "toxic")
+
+
+def telling_words(vocabulary: list[bytes], ids: list[np.ndarray], toxic: np.ndarray, count: int) -> list[int]:
+    """Landmarks, as places in the vocabulary: half the words that tell toxic documents apart best, half common ones."""
+    seen = np.zeros((2, len(vocabulary)))
+    for words, t in zip(ids, toxic, strict=True):
+        seen[t, np.unique(words)] += 1
+    gain = seen[1] / max(1, toxic.sum()) - 2 * seen[0] / max(1, (1 - toxic).sum())
+    long = [i for i, w in enumerate(vocabulary) if (CODES[np.frombuffer(w, np.uint8)] > 0).sum() >= LETTERS]
+    first = sorted(long, key=lambda i: (-gain[i], vocabulary[i]))[: count // 2]
+    rest = sorted(set(long) - set(first), key=lambda i: (-seen[0, i], vocabulary[i]))[: count - len(first)]
     return first + rest
 
 
 def support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, float]:
     """Linear SVM with squared hinge loss by Newton steps on the rows within the margin."""
-    x1 = np.hstack([x, np.ones((len(x), 1))])
+    x1 = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = np.zeros(x1.shape[1])
     ridge = np.eye(len(w))
     ridge[-1, -1] = 1e-6
     loss = lambda v: v @ ridge @ v / 2 + (cost * np.maximum(0, 1 - y * (x1 @ v)) ** 2).sum()
     for _ in range(rounds):
         inside = y * (x1 @ w) < 1
-        a = x1[inside]
-        c = 2 * cost[inside]
-        target = np.linalg.solve(ridge + (a * c[:, None]).T @ a, a.T @ (c * y[inside]))
+        squares, right = ridge.copy(), np.zeros(len(w))
+        for rows in np.array_split(np.flatnonzero(inside), inside.sum() // 2000 + 1):
+            a, c = x1[rows].astype(np.float64), 2 * cost[rows]
+            squares += (a * c[:, None]).T @ a
+            right += a.T @ (c * y[rows])
+        target = np.linalg.solve(squares, right)
         step, now = 1.0, loss(w)
         while step > 1e-3 and loss(w + step * (target - w)) > now:
             step /= 2
@@ -203,10 +204,16 @@ def train(texts: pd.DataFrame) -> ToxicityModel:
     toxic = texts["toxic"].to_numpy(np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(1 << 20), 0.0, 0.0, 30.0 if toxic.sum() else -30.0)
-    docs = [words_of(t) or [b""] for t in texts["text"]]
-    starts = [sentence_starts(d) for d in docs]
-    landmarks = telling_words([set(d) for d in docs], toxic, LANDMARKS)
-    telling = set(landmarks[: LANDMARKS // 2])
+    # Documents are kept as numbers of words, which take a tenth of the memory.
+    number: dict[bytes, int] = {}
+    ids, starts = [], []
+    for text in texts["text"]:
+        words = words_of(text) or [b""]
+        ids.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+        starts.append(sentence_starts(words))
+    vocabulary = list(number)
+    chosen = telling_words(vocabulary, ids, toxic, LANDMARKS)
+    landmarks = [vocabulary[i] for i in chosen]
 
     # Nyström: the landmarks' own similarities whiten the similarities to them.
     own = kernel(landmarks, landmarks).astype(np.float64)
@@ -215,22 +222,20 @@ def train(texts: pd.DataFrame) -> ToxicityModel:
     whiten = vectors[:, good] / np.sqrt(values[good])
     table = list(subsequences(*letters(landmarks)))
 
-    vocabulary = list({w for d in docs for w in d})
-    number = {w: i for i, w in enumerate(vocabulary)}
-    ids = [np.fromiter(map(number.__getitem__, d), np.int32, len(d)) for d in docs]
     # To begin with, the sentences with the most telling words speak for their documents.
-    added = np.fromiter((w in telling for w in vocabulary), np.float64, len(vocabulary)) + 1e-9 * np.arange(len(vocabulary))
+    added = 1e-9 * np.arange(len(vocabulary))
+    added[chosen[: LANDMARKS // 2]] += 1
     rows: list[np.ndarray] = []
     owner: list[np.ndarray] = []
     for turn in range(ROUNDS):
         top = [int(np.argmax(sentence_margins(s, added[i]))) for s, i in zip(starts, ids, strict=True)]
-        spoken = [d[s[k] : s[k + 1] if k + 1 < len(s) else None] for d, s, k in zip(docs, starts, top, strict=True)]
-        spoken = [[w for w, before in zip(x, [None, *x], strict=False) if w != before] for x in spoken]
-        sentence = np.repeat(np.arange(len(docs)), [len(x) for x in spoken])
-        now = kernel([w for x in spoken for w in x], landmarks, sentence) @ whiten
+        spoken = [i[s[k] : s[k + 1] if k + 1 < len(s) else None] for i, s, k in zip(ids, starts, top, strict=True)]
+        spoken = [x[np.diff(x, prepend=-1) != 0] for x in spoken]
+        sentence = np.repeat(np.arange(len(ids)), [len(x) for x in spoken])
+        now = (kernel([vocabulary[i] for i in np.concatenate(spoken)], landmarks, sentence) @ whiten).astype(np.float32)
         # Clean sentences stay from turn to turn; a toxic document has one.
         rows = [x[toxic[o] == 0] for x, o in zip(rows, owner, strict=True)] + [now]
-        owner = [o[toxic[o] == 0] for o in owner] + [np.arange(len(docs))]
+        owner = [o[toxic[o] == 0] for o in owner] + [np.arange(len(ids))]
         y = 2.0 * toxic[np.concatenate(owner)] - 1
         share = np.where(y > 0, (y > 0).mean(), (y < 0).mean())
         w, bias = support_vectors(np.concatenate(rows), y, COST / share)
@@ -240,11 +245,23 @@ def train(texts: pd.DataFrame) -> ToxicityModel:
         for at, f, d in table:
             np.add.at(weights, f, d * beta[at])
         model = ToxicityModel(weights, bias, 1.0, 0.0)
-        added = np.concatenate([model.words(vocabulary[i : i + 50_000]) for i in range(0, len(vocabulary), 50_000)])
+        added = np.concatenate([model.words(vocabulary[i : i + 10_000]) for i in range(0, len(vocabulary), 10_000)])
     margins = np.array([sentence_margins(s, added[i]).max() + bias for s, i in zip(starts, ids, strict=True)])
     return calibrated(model, margins, toxic)
 
 
+def train_on(texts: DataFrame) -> ToxicityModel:
+    """Train in one task on a bounded sample, as ``training_texts`` draws it."""
+    ensure_importable(texts.sparkSession)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.fillna({"text": ""}).sort_values(["text", "toxic"], ignore_index=True)
+        return pd.DataFrame({"model": [pickle.dumps(train(rows))]})
+
+    fitted = texts.groupBy().applyInPandas(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train(pd.DataFrame({"text": [], "toxic": []}))
+
+
 def calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Set the logistic curve so that scores read as probabilities (Platt)."""
     slope, shift = 1.0, 0.0
