@@ -21,7 +21,7 @@ from rhythmwin.llm.corpus_jobs import tokenizer_json
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity, learnt from the ``labels`` of the folder."""
-    model = toxicity.train(toxicity.training_texts(docs, corpus_table(spark, folder, "labels")))
+    model = toxicity.train_on(toxicity.training_texts(docs, corpus_table(spark, folder, "labels")))
     return toxicity.score_toxicity(docs, model).where("_toxicity < 0.5").select(*docs.columns)
 
 
