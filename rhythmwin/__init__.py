@@ -11,7 +11,6 @@ from them) so that the whole pipeline is one lazy Spark plan per stage:
                  evaluation metrics and training-log analytics.
 * ``plans``      the end-to-end stages (index, splits, segments, manifest,
                  window dataset, training) and the reports built on them.
-* ``streaming``  incremental (trigger-once) ingest of new chunk archives.
 """
 
 from rhythmwin.settings import DatasetSettings, SplitSettings, TrainSettings

@@ -28,7 +28,7 @@ def epoch_batches(
     shuffle: bool = True,
     seed: int = 42,
     epochs: int = 3,
-    steps_per_epoch: int = 2000,
+    steps_per_epoch: int = 0,
     shuffled_splits: tuple[str, ...] = ("train",),
 ) -> DataFrame:
     """Assign every window of every split to a step of every epoch.

@@ -252,21 +252,3 @@ def manifest_stage(
     out = store.write("manifest", manifest)
     write_params(store.spark, store.path("manifest_params"), settings.as_record())
     return out
-
-
-def run_data_stages(
-    archive: Archive,
-    store: StageStore,
-    split_settings: SplitSettings = SplitSettings(),
-    dataset_settings: DatasetSettings = DatasetSettings(),
-) -> DataFrame:
-    """Run index, splits, segments and manifest in order; one row per stage."""
-    spark = store.spark
-    counts = []
-    counts.append(("index", "index", index_stage(archive, store).count()))
-    counts.append(("splits", "splits", splits_stage(store, archive.subject_meta, split_settings).count()))
-    counts.append(("segments", "segments", segments_stage(store, archive.annotations).count()))
-    counts.append(
-        ("manifest", "manifest", manifest_stage(store, archive, dataset_settings, overwrite=True).count())
-    )
-    return spark.createDataFrame(counts, "stage string, table_name string, rows bigint")

@@ -80,7 +80,7 @@ class TrainSettings:
     batch_size: int = 256
     lr: float = 0.001
     epochs: int = 3
-    steps_per_epoch: int = 2000
+    steps_per_epoch: int = 0
     shuffle: bool = True
     seed: int = 42
     log_every: int = 25

@@ -48,3 +48,8 @@ def test_steps_are_capped(spark):
     got = epoch_batches(df, batch_size=8, epochs=1, steps_per_epoch=2).collect()
     assert Counter(r.split for r in got) == {"train": 16, "val": 16, "test": 5}
     assert max(r.step for r in got) == 1
+
+
+def test_every_window_gets_a_step_by_default(spark):
+    df = spark.range(3000).selectExpr("'train' as split", "'001' as record", "id as start_sample", "'chunk_00001' as chunk", "id as offset")
+    assert epoch_batches(df, batch_size=1, epochs=1).count() == 3000
