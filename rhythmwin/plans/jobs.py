@@ -247,8 +247,8 @@ def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_tensor_chunks(spark: SparkSession, root: str) -> DataFrame:
-    """Export every chunk of the window dataset as five array files and
-    return the stored receipt of each chunk (written or mixed_shapes)."""
+    """Export every window of the dataset as array files, five for each chunk
+    and window shape, and return the stored receipts."""
     store = dataset_of(spark, root)
     folder = store.folder + "/export"
     receipts = TEN.export_chunks(store.read(), folder)

@@ -34,7 +34,7 @@ def same(a, b):
 def test_export_files_and_round_trip(spark, scratch):
     ds = dataset(spark)
     receipts = sorted(map(tuple, TEN.export_chunks(ds, scratch + "/out").collect()))
-    assert receipts == [(f"chunk_0000{i}", n, 12, 2, "written") for i, n in ((1, 8), (2, 8), (3, 8), (4, 6))]
+    assert receipts == [(f"chunk_0000{i}", 12, 2, n, f"chunk_0000{i}") for i, n in ((1, 8), (2, 8), (3, 8), (4, 6))]
     x = np.load(scratch + "/out/chunk_00002_x.npy")
     assert x.shape == (8, 12, 2) and x.dtype == np.float32
     first = ds.where("chunk = 'chunk_00002' and offset = 0").first()
@@ -47,12 +47,24 @@ def test_export_files_and_round_trip(spark, scratch):
     same(as_dict(back), as_dict(ds.collect()))
 
 
-def test_mixed_shapes_are_not_written(spark, scratch):
+def test_each_shape_of_a_chunk_gets_its_own_files_and_comes_back(spark, scratch):
     ds = dataset(spark, n=4, per_chunk=4).union(
         spark.createDataFrame([("chunk_00001", 4, "009", "val", 1, 0, [[1.0, 2.0]])], DS)
     )
-    assert [tuple(r) for r in TEN.export_chunks(ds, scratch + "/m").collect()] == [("chunk_00001", 5, None, None, "mixed_shapes")]
-    assert not os.path.exists(scratch + "/m") or not os.listdir(scratch + "/m")
+    receipts = sorted(map(tuple, TEN.export_chunks(ds, "file://" + scratch + "/m").collect()))
+    assert receipts == [("chunk_00001", 2, 1, 1, "chunk_00001_t2c1"), ("chunk_00001", 12, 2, 4, "chunk_00001_t12c2")]
+    back = TEN.import_chunks(spark, scratch + "/m", TEN.archive_manifest(ds), scratch + "/back")
+    same(as_dict(back.collect()), as_dict(ds.collect()))
+
+
+def test_import_into_a_used_folder_returns_the_new_archives_only(spark, scratch):
+    old, new = dataset(spark), dataset(spark, n=12).withColumn("label_id", F.col("label_id") + 10)
+    for name, ds in (("a", old), ("b", new)):
+        TEN.export_chunks(ds, f"{scratch}/{name}").collect()
+        back = TEN.import_chunks(spark, f"{scratch}/{name}", TEN.archive_manifest(ds), scratch + "/used")
+        same(as_dict(back.collect()), as_dict(ds.collect()))
+    chunks = [f for f in os.listdir(scratch + "/used") if f.startswith("source=")]
+    assert all(len([p for p in os.listdir(f"{scratch}/used/{c}") if p.endswith(".parquet")]) == 1 for c in chunks)
 
 
 def test_npz_import_resumes_to_the_same_result(spark, scratch):
@@ -66,13 +78,15 @@ def test_npz_import_resumes_to_the_same_result(spark, scratch):
     manifest = ds.select(F.concat("chunk", F.lit(".npz")).alias("chunk"), "offset", "record", "start_sample")
     whole = as_dict(TEN.import_chunks(spark, src, manifest, scratch + "/whole").collect())
     same(whole, as_dict(ds.collect()))
-    # A stopped run: one chunk complete, one written only in part.
-    partial = TEN.import_chunks(spark, src, manifest, scratch + "/part").where(
-        (F.col("chunk") == "chunk_00001") | ((F.col("chunk") == "chunk_00002") & (F.col("offset") < 3))
-    )
-    partial.write.mode("overwrite").partitionBy("chunk").parquet(scratch + "/resumed")
+    # A stopped run: one archive complete, one written only in part.
+    stored = spark.read.parquet(scratch + "/whole")
+    partial = stored.where((F.col("chunk") == "chunk_00001") | ((F.col("chunk") == "chunk_00002") & (F.col("offset") < 3)))
+    partial.write.partitionBy("source").parquet(scratch + "/resumed")
+    complete = [f for f in os.listdir(scratch + "/resumed") if f.startswith("source=chunk_00001")][0]
+    before = sorted(os.listdir(f"{scratch}/resumed/{complete}"))
     resumed = as_dict(TEN.import_chunks(spark, src, manifest, scratch + "/resumed").collect())
     same(resumed, whole)
+    assert sorted(os.listdir(f"{scratch}/resumed/{complete}")) == before
 
 
 def test_archive_without_y_or_no_archive_fails(spark, scratch):
