@@ -57,12 +57,14 @@ STAGE_INPUTS = {
     "splits": ("header_files", "record_files", "subject_meta"),
     "segments": ("annotations", "header_files", "record_files", "subject_meta"),
     "manifest": ("annotations", "dat_blocks", "header_files", "record_files", "subject_meta"),
+    "signal_lengths": ("dat_blocks", "header_files"),
+    "missing_samples": ("dat_blocks", "header_files"),
 }
 
 
 # Version of the stage rules; raised whenever a stage's output for the same
 # input changes, so tables written under earlier rules are rebuilt.
-STAGE_RULES_VERSION = 2
+STAGE_RULES_VERSION = 3
 
 
 def _stage_stamp(spark: SparkSession, root: str, table: str, settings: dict) -> dict:
@@ -124,8 +126,30 @@ def manifest_of(spark: SparkSession, root: str, settings: DatasetSettings = Data
         return _current_stage(
             spark, root, "manifest", _settings(settings), lambda: build_window_manifest(spark, root)
         )
-    a = Archive(spark, root)
-    return P.build_manifest(segments_of(spark, root), P.record_signal_lengths(a), settings)
+    return P.build_manifest(segments_of(spark, root), signal_lengths_of(spark, root), settings)
+
+
+def signal_lengths_of(spark: SparkSession, root: str) -> DataFrame:
+    """Length of every record's signal; the signal bytes are read once per change of the archive."""
+    a, store = Archive(spark, root), stage_store(spark, root)
+    return _current_stage(
+        spark, root, "signal_lengths", {}, lambda: store.write("signal_lengths", P.record_signal_lengths(a))
+    )
+
+
+def missing_samples_of(spark: SparkSession, root: str) -> DataFrame:
+    """Missing samples per record and channel, decoded once per change of the archive."""
+    store = stage_store(spark, root)
+    return _current_stage(
+        spark, root, "missing_samples", {}, lambda: store.write("missing_samples", missing_sample_share(spark, root))
+    )
+
+
+def stage_input(spark: SparkSession, root: str, table: str, build_missing: bool) -> DataFrame:
+    """An earlier stage's table: built when absent or stale, or else read as it is,
+    which fails with the name of the stage to run first."""
+    build = {"index": index_of, "splits": splits_of, "segments": segments_of}[table]
+    return build(spark, root) if build_missing else stage_store(spark, root).read(table)
 
 
 # ---------------------------------------------------------------- stages
@@ -138,53 +162,59 @@ def build_record_index(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_subject_splits(spark: SparkSession, root: str) -> DataFrame:
+def build_subject_splits(spark: SparkSession, root: str, build_missing: bool = True) -> DataFrame:
     """Check the split rules, write the subject split table and return it."""
     a = Archive(spark, root)
+    source = stage_input(spark, root, "index", build_missing)
     return _write_stage(
         spark, root, "splits", _settings(SplitSettings()),
-        lambda: P.splits_stage(stage_store(spark, root), a.subject_meta, index=index_of(spark, root)),
+        lambda: P.splits_stage(stage_store(spark, root), a.subject_meta, index=source),
     )
 
 
-def build_segments(spark: SparkSession, root: str) -> DataFrame:
+def build_segments(spark: SparkSession, root: str, build_missing: bool = True) -> DataFrame:
     """Write the segments table and return it."""
     a = Archive(spark, root)
+    source = stage_input(spark, root, "splits", build_missing)
     return _write_stage(
         spark, root, "segments", {},
-        lambda: P.segments_stage(stage_store(spark, root), a.annotations, splits=splits_of(spark, root)),
+        lambda: P.segments_stage(stage_store(spark, root), a.annotations, splits=source),
     )
 
 
-def build_window_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Write the window manifest with its parameters and return it."""
+def build_window_manifest(
+    spark: SparkSession, root: str, settings: DatasetSettings = DatasetSettings(),
+    overwrite: bool = False, build_missing: bool = True,
+) -> DataFrame:
+    """Write the window manifest with its parameters and return it.
+
+    A stored manifest of other parameters is replaced only with ``overwrite``.
+    """
     a = Archive(spark, root)
-    settings = DatasetSettings()
+    source = stage_input(spark, root, "segments", build_missing)
     return _write_stage(
         spark, root, "manifest", _settings(settings),
         lambda: P.manifest_stage(
-            stage_store(spark, root), a, settings, overwrite=True, segments=segments_of(spark, root)
+            stage_store(spark, root), a, settings, overwrite, source, signal_lengths_of(spark, root)
         ),
     )
 
 
 def run_data_stages(spark: SparkSession, root: str) -> DataFrame:
-    """Run all four data stages in order and report each table's row count."""
+    """Run all four data stages in order, each on the table that the one before
+    wrote, and report each table's row count."""
     counts = [
         ("index", "index", build_record_index(spark, root).count()),
-        ("splits", "splits", build_subject_splits(spark, root).count()),
-        ("segments", "segments", build_segments(spark, root).count()),
-        ("manifest", "manifest", build_window_manifest(spark, root).count()),
+        ("splits", "splits", build_subject_splits(spark, root, build_missing=False).count()),
+        ("segments", "segments", build_segments(spark, root, build_missing=False).count()),
+        ("manifest", "manifest", build_window_manifest(spark, root, build_missing=False).count()),
     ]
     return spark.createDataFrame(counts, "stage string, table_name string, rows bigint")
 
 
 def windows_past_signal(spark: SparkSession, root: str) -> DataFrame:
     """Majority-kept windows left out because the signal is missing or short."""
-    a = Archive(spark, root)
-    return P.windows_past_signal(segments_of(spark, root), P.record_signal_lengths(a))
-
-
+    return P.windows_past_signal(segments_of(spark, root), signal_lengths_of(spark, root))
 
 
 # ---------------------------------------------------------------- window dataset
@@ -267,7 +297,9 @@ def train_window_classifier(spark: SparkSession, root: str) -> DataFrame:
     return the per-class report of val and test."""
     store = dataset_of(spark, root)
     source = Archive(spark, root).fingerprint(DATASET_INPUTS)
-    return TR.train_classifier(store, run_folder(spark, root), DatasetSettings(), TrainSettings(), source)
+    recorded = index_of(spark, root).join(store.manifest().select("record").distinct(), "record", "left_semi")
+    n_channels = int(recorded.agg(F.max("n_sig")).first()[0] or 1)
+    return TR.train_classifier(store, run_folder(spark, root), n_channels, DatasetSettings(), TrainSettings(), source)
 
 
 def apply_saved_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -310,10 +342,16 @@ def scan_subject_metadata(spark: SparkSession, root: str) -> DataFrame:
     return INV.scan_subject_metadata(Archive(spark, root).subject_meta)
 
 
-def check_raw_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Missing files of listed records; required = hea or dat."""
+def check_raw_archive(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Missing files of listed records; required = hea or dat.
+
+    With ``strict`` a missing required file fails the job, naming the records.
+    """
     a = Archive(spark, root)
-    return RP.missing_archive_files(a.record_lines, a.record_files)
+    missing = RP.missing_archive_files(a.record_lines, a.record_files)
+    if strict:
+        RP.assert_archive_complete(missing)
+    return missing
 
 
 def decode_signal_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -438,11 +476,9 @@ def class_balance_by_subject(spark: SparkSession, root: str) -> DataFrame:
 
 def record_audit(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per indexed record."""
-    a = Archive(spark, root)
-    headers = INV.parse_headers(a.header_files)
     return RP.record_audit(
         index_of(spark, root), splits_of(spark, root), segments_of(spark, root),
-        manifest_of(spark, root), SIG.missing_sample_share(a.dat_blocks, headers),
+        manifest_of(spark, root), missing_samples_of(spark, root),
     )
 
 
@@ -481,9 +517,11 @@ def accuracy_macro_f1(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_training_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy, macro and weighted F1 per run, epoch and split, flagging the best epoch."""
+    """Accuracy, macro and weighted F1 per run, epoch and split, flagging the best
+    epoch; each run's class metrics (JSON) and confusion matrix (text) are written
+    to ``evaluation/`` in the workspace."""
     a = Archive(spark, root)
-    return RP.evaluate_training_runs(a.predictions, a.train_runs)
+    return RP.evaluate_training_runs(a.predictions, a.train_runs, workspace(spark, root) + "/evaluation")
 
 
 def select_best_epoch(spark: SparkSession, root: str) -> DataFrame:

@@ -60,14 +60,12 @@ def build_index(archive: Archive) -> DataFrame:
 
 def index_stage(archive: Archive, store: StageStore) -> DataFrame:
     index = build_index(archive)
-    out = store.write("index", index)
-    summary = out.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_dat")).alias("no_dat")
-    ).first()
-    if summary["n"] == 0:
+    if index.isEmpty():  # checked first, so that an earlier table stays as it is
         raise PipelineCheckError("no header file directly in the raw folder")
-    if summary["no_dat"]:
-        log.warning("%d indexed record(s) have no signal file", summary["no_dat"])
+    out = store.write("index", index)
+    no_dat = out.where(~F.col("has_dat")).count()
+    if no_dat:
+        log.warning("%d indexed record(s) have no signal file", no_dat)
     return out
 
 
@@ -198,7 +196,8 @@ def majority_windows(
 
 
 def record_signal_lengths(archive: Archive) -> DataFrame:
-    """record, have: decoded samples per channel each record's signal bytes hold."""
+    """record, nbytes, have: decoded samples per channel each record's signal
+    bytes hold, null where the header names a format that has no decoder."""
     return signal_lengths(archive.dat_blocks, parse_headers(archive.header_files))
 
 
@@ -208,7 +207,9 @@ def build_manifest(
     settings: DatasetSettings = DatasetSettings(),
 ) -> DataFrame:
     """The window manifest: kept windows that the signal covers, numbered into chunks."""
-    kept = join_small(majority_windows(segments, settings), lengths.select("record", "have"), "record")
+    unknown = F.raise_error(F.format_string("record %s: unsupported signal format", F.col("record"))).cast("long")
+    have = F.coalesce("have", unknown).alias("have")
+    kept = join_small(majority_windows(segments, settings), lengths.select("record", have), "record")
     kept = kept.where(F.col("end_sample") <= F.col("have"))
     # Numbering counts the kept windows per bucket and then numbers them, so
     # it reads them twice; they are materialised once in the shared folder so
@@ -232,23 +233,23 @@ def windows_past_signal(
 ) -> DataFrame:
     """Majority-kept windows that the record's signal does not cover."""
     kept = majority_windows(segments, settings)
-    joined = kept.join(lengths.select("record", "have"), "record", "left")
+    joined = join_small(kept, lengths.select("record", "nbytes", "have"), "record", "left")
     return joined.where(F.col("have").isNull() | (F.col("end_sample") > F.col("have"))).select(
         "record", "start_sample",
-        F.when(F.col("have").isNull(), F.lit("no_signal")).otherwise(F.lit("short_signal")).alias("reason"),
+        F.when(F.col("nbytes").isNull(), F.lit("no_signal")).otherwise(F.lit("short_signal")).alias("reason"),
         F.coalesce(F.col("have"), F.lit(0)).cast("long").alias("have"),
     )
 
 
 def manifest_stage(
     store: StageStore, archive: Archive, settings: DatasetSettings = DatasetSettings(),
-    overwrite: bool = False, segments: DataFrame | None = None,
+    overwrite: bool = False, segments: DataFrame | None = None, lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Write the manifest and its window parameters; refuse other parameters
     over an existing manifest unless ``overwrite``."""
     check_params(store.spark, store.path("manifest_params"), settings.as_record(), overwrite)
     source = segments if segments is not None else store.read("segments")
-    manifest = build_manifest(source, record_signal_lengths(archive), settings)
+    manifest = build_manifest(source, lengths if lengths is not None else record_signal_lengths(archive), settings)
     out = store.write("manifest", manifest)
     write_params(store.spark, store.path("manifest_params"), settings.as_record())
     return out

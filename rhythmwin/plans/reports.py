@@ -35,10 +35,11 @@ def missing_archive_files(record_lines: DataFrame, record_files: DataFrame) -> D
 
 
 def assert_archive_complete(missing: DataFrame) -> None:
-    """Raise, naming the records, when a required file is missing."""
-    bad = [r["record"] for r in missing.where("required").select("record").distinct().orderBy("record").limit(50).collect()]
-    if bad:
-        raise RuntimeError(f"required files missing for record(s): {', '.join(bad)}")
+    """Raise when a required file is missing, with the number of records and the first 50 names."""
+    bad = missing.where("required").select("record").distinct()
+    names = [r["record"] for r in bad.orderBy("record").limit(50).collect()]
+    if names:
+        raise RuntimeError(f"required files missing for {bad.count()} record(s): {', '.join(names)}")
 
 
 # ---------------------------------------------------------------- index and splits
@@ -208,8 +209,33 @@ def record_audit(
 # ---------------------------------------------------------------- training runs
 
 
-def evaluate_training_runs(predictions: DataFrame, train_runs: DataFrame) -> DataFrame:
-    summary = E.evaluate(predictions, train_runs)
+def confusion_text(confusion: DataFrame) -> DataFrame:
+    """run_id and one line of text per epoch, split and true class: the counts by predicted class."""
+    keys = ("run_id", "epoch", "split", "label_id")
+    rows = confusion.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pred_id", "n"))).alias("cells"))
+    counts = F.transform("cells", lambda c: c["n"].cast("string"))
+    return rows.repartition("run_id").sortWithinPartitions(*keys).select(
+        "run_id", F.concat_ws(" ", "epoch", "split", "label_id", F.lit(":"), F.concat_ws(" ", counts)).alias("value")
+    )
+
+
+def write_run_reports(confusion: DataFrame, runs: DataFrame, folder: str) -> None:
+    """Per run, class metrics as JSON in ``reports/`` and the confusion matrix as text in ``confusion/``."""
+    report = E.classification_report(E.class_metrics(confusion), runs)
+    report.repartition("run_id").write.mode("overwrite").partitionBy("run_id").json(folder + "/reports")
+    confusion_text(confusion).write.mode("overwrite").partitionBy("run_id").text(folder + "/confusion")
+
+
+def evaluate_training_runs(predictions: DataFrame, train_runs: DataFrame, folder: str) -> DataFrame:
+    """Summary metrics per run, epoch and split; the reports of each run go to ``folder``.
+
+    Predictions are read once: everything else comes from the stored confusion counts.
+    """
+    runs = E.run_classes(train_runs)
+    E.confusion_matrix(E.valid_scored(predictions, runs)).write.mode("overwrite").parquet(folder + "/counts")
+    confusion = predictions.sparkSession.read.parquet(folder + "/counts")
+    write_run_reports(confusion, runs, folder)
+    summary = E.summary_metrics(E.class_metrics(confusion))
     best = E.best_epochs(summary).select("run_id", F.col("best_epoch"))
     return summary.join(best, "run_id", "left").select(
         "run_id", "epoch", "split", "rows", "accuracy", "macro_f1", "weighted_f1",

@@ -2,7 +2,7 @@
 
 The classifier is a class-weighted multinomial logistic regression (Spark
 MLlib) over per-channel window features.  Training runs in epochs: epoch
-``e`` continues the optimiser to ``iters_per_epoch * (e + 1)`` iterations, its
+``e`` runs the optimiser for ``iters_per_epoch * (e + 1)`` iterations, its
 model is scored on val, and the epoch with the highest val macro F1 (the
 earliest on ties) is kept, saved and scored once on test.
 
@@ -57,11 +57,6 @@ def run_name(dataset: DatasetSettings, train: TrainSettings) -> str:
     )
 
 
-def dataset_channels(store: WindowDatasetStore) -> int:
-    """Largest channel count of any window (one aggregate over the dataset)."""
-    return int(store.read().agg(F.max(F.size("x"))).first()[0] or 1)
-
-
 def labelled(df: DataFrame, k: int) -> DataFrame:
     """Add the double ``label`` with nominal metadata, so every model has K classes
     even when a class is absent from training."""
@@ -92,12 +87,14 @@ def _evaluated(scored: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame
 def train_classifier(
     store: WindowDatasetStore,
     run: RunFolder,
+    n_channels: int,
     dataset: DatasetSettings = DatasetSettings(),
     train: TrainSettings = TrainSettings(),
     source: str = "",
 ) -> DataFrame:
     """Fit on train, choose the epoch on val, save it, report on val and test.
 
+    ``n_channels`` is the largest channel count of the recordings.
     ``source`` identifies the input the dataset was built from; it is stored
     with the model so a caller can tell whether the model is current.
     Returns one row per split (val, test) and class: split, label, epoch,
@@ -108,7 +105,6 @@ def train_classifier(
     k = len(classes)
     rid = run_name(dataset, train)
     runs = _class_runs(spark, rid, classes)
-    n_channels = dataset_channels(store)
 
     # Class counts and inverse-frequency weights of the train split (K rows).
     manifest = store.manifest()
@@ -185,9 +181,7 @@ def train_classifier(
         .withColumn("epoch", F.lit(best))
     )
     confusion, metrics, _ = _evaluated(scored, runs)
-    report = E.classification_report(metrics, runs, EVAL_KEYS)
-    report.write.mode("overwrite").json(run.sub("reports"))
-    confusion_text(confusion).write.mode("overwrite").text(run.sub("confusion"))
+    RP.write_run_reports(confusion, runs, run.path.rstrip("/"))
     named = metrics.join(F.broadcast(runs.select("run_id", "classes")), "run_id")
     return named.select(
         "split", F.get(F.col("classes"), F.col("c").cast("int")).alias("label"),
@@ -196,20 +190,6 @@ def train_classifier(
     )
 
 
-def confusion_text(confusion: DataFrame) -> DataFrame:
-    """One text line per (run, epoch, split, true class): the counts by predicted class."""
-    rows = confusion.groupBy(*EVAL_KEYS, "label_id").agg(
-        F.array_sort(F.collect_list(F.struct("pred_id", "n"))).alias("cells")
-    )
-    return rows.select(
-        F.concat_ws(
-            " ", F.col("run_id"), F.col("epoch").cast("string"), F.col("split"),
-            F.col("label_id").cast("string"), F.lit(":"),
-            F.concat_ws(" ", F.transform("cells", lambda c: c["n"].cast("string"))),
-        ).alias("value")
-    )
-
-
 def saved_model_info(spark: SparkSession, run: RunFolder) -> dict | None:
     """Classes, channel count, chosen epoch and input of the saved model, if any."""
     if not path_exists(spark, run.sub("model") + "/metadata/_SUCCESS"):

@@ -19,6 +19,8 @@ STAGE_TABLES = {
     "splits": "splits",
     "segments": "segments",
     "manifest": "manifest",
+    "signal_lengths": "signal_lengths",
+    "missing_samples": "missing_samples",
 }
 
 
