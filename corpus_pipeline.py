@@ -13,16 +13,17 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rhythmwin.llm import exact_dedup, mixing, packing, shingle_join, toxicity
 from rhythmwin.llm.common import corpus_table, stored
-from rhythmwin.llm.corpus_jobs import tokenizer_json
+from rhythmwin.llm.corpus_jobs import TOXIC_FROM, tokenizer_json
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that score below 0.5 for toxicity, learnt from the ``labels`` of the folder."""
+    """Documents that are not scored as toxic, learnt from all ``labels`` of the folder."""
     model = toxicity.train_on(toxicity.training_texts(docs, corpus_table(spark, folder, "labels")))
-    return toxicity.score_toxicity(docs, model).where("_toxicity < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(docs, model).where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rhythmwin.llm import toxicity
 from rhythmwin.llm.neighbours import nearest_neighbours
@@ -95,6 +96,19 @@ def test_packing_is_an_exact_round_trip(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).count() == 0
 
 
+def test_pipeline_drops_all_that_counts_as_toxic(spark, monkeypatch, tmp_path):
+    import corpus_pipeline
+    from rhythmwin.llm.corpus_jobs import TOXIC_FROM
+
+    scores = [0.0, 0.29, TOXIC_FROM, 0.4, 0.49, 0.5, 1.0]
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "train_on", lambda texts: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model: docs.withColumn("_toxicity", F.col("text").cast("double")))
+    docs = spark.createDataFrame([(i, str(s)) for i, s in enumerate(scores)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_pipeline_stages_keep_the_columns(spark, tokenizer, tmp_path):
     import corpus_pipeline
 
