@@ -141,14 +141,15 @@ def suffix_array(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndarra
 def common_prefixes(words: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Bytes that each suffix shares with the one before it in ``order``, exact below ``most``.
 
-    Kasai's rule: if the neighbour of the next place is the place after this
-    one's neighbour, this one shares one byte more.  So only the last place of
-    such a run is compared.
+    Kasai's rule: if this place and its neighbour have the same byte, and the
+    neighbour of the next place is the place after this one's neighbour, this one
+    shares one byte more.  So only the last place of such a run is compared.
     """
     before = np.full(len(words) + 1, -1, np.int64)
     before[order[1:]] = order[:-1]
     at = np.sort(order[1:])
     last = np.append((np.diff(at) != 1) | (np.diff(before[at]) != 1), True)[: len(at)]
+    last |= (words[at] ^ words[before[at]]) >> np.uint64(56) != 0
     ends = at[last]
     shared, open_ = np.zeros(len(ends), np.int64), np.arange(len(ends))
     for known in range(0, most, 8):

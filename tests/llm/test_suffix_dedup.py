@@ -51,6 +51,15 @@ def test_matches_brute_force_in_one_and_many_shards(spark, monkeypatch):
         assert out == brute(data)
 
 
+def test_byte_before_a_repeat_stays(spark):
+    rng = random.Random(4)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(200))
+    data = [(1, "A" + passage), (2, "B" + passage)]
+    out = repeated_substrings(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in out} == brute(data)
+    assert {r.doc_id: r.spans for r in out} == {1: [], 2: [1, 201]}
+
+
 def test_odd_rows(spark):
     text = "x" * 30 + "y" * 30
     rows = [(None, text), (None, text), (1, text), (1, text), (2, text + "z"), (3, None)]
