@@ -31,6 +31,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs``, and ``text_hash``, which tells rows with the same doc_id apart."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text ``dropped`` (doc_id, text_hash) names; same columns."""
+    dropped = dropped.select(F.col("doc_id").alias("_dropped"), F.col("text_hash").alias("_dropped_text")).distinct()
+    return docs.join(dropped, (F.col("doc_id") == F.col("_dropped")) & (F.xxhash64("text") == F.col("_dropped_text")), "left_anti")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

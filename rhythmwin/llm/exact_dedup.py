@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rhythmwin.llm.common import WHITESPACE, stored
+from rhythmwin.llm.common import WHITESPACE, stored, with_text_hash, without_rows
 
 #: The directory has 2**DIRECTORY_BITS slots at most, which bounds its size.
 DIRECTORY_BITS = 16
@@ -73,18 +73,19 @@ def directory(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored(buckets), pages
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, *more: str) -> DataFrame:
     """For each row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
     docs: doc_id, text.  Texts are equal when they are identical without white
     space; null counts as empty.  Of equal texts the row with the most code
     points stays, then the one with the smallest doc_id; rows that repeat a
-    doc_id within a group are marked alike.
+    doc_id within a group are marked alike.  more: columns of ``docs`` that are
+    returned too.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    normal = docs.select("doc_id", F.char_length(text).cast("long").alias("n_points"), without_space(F.col("text")).alias("bytes"))
+    normal = docs.select(*more, "doc_id", F.char_length(text).cast("long").alias("n_points"), without_space(F.col("text")).alias("bytes"))
     keyed = normal.withColumn("key", F.xxhash64("bytes"))
-    entries = stored(keyed.select("doc_id", "n_points", "key", F.sha2(F.col("bytes").cast("binary"), 256).alias("text_sha256")))
+    entries = stored(keyed.select(*more, "doc_id", "n_points", "key", F.sha2(F.col("bytes").cast("binary"), 256).alias("text_sha256")))
     buckets, pages = directory(entries)
 
     # Each bucket goes to one owner; the copies of a common text to one owner a page.
@@ -128,10 +129,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("n", F.lit(1)).alias("group_size"),
         best.alias("kept"),
         "text_sha256",
+        *more,
     )
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that are exact duplicates of a row that stays; same columns."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return without_rows(docs, exact_duplicates(with_text_hash(docs), "text_hash").where(~F.col("kept")))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rhythmwin.llm.common import stored
+from rhythmwin.llm.common import stored, with_text_hash, without_rows
 from rhythmwin.llm.components import components
 from rhythmwin.llm.key_facts import text_bytes, with_key_facts
 from rhythmwin.session import ensure_importable
@@ -75,7 +75,10 @@ def shingles(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def candidate_sets(rows: pd.DataFrame, keys: np.ndarray, number: np.ndarray, classes: np.ndarray) -> pd.DataFrame:
-    """Each document's set: its size and fingerprint; if it may have links, also the shingles from rare to frequent."""
+    """Each document's set: its size and fingerprint; if it may have links, also the shingles from rare to frequent.
+
+    Further columns of ``rows`` are kept.
+    """
     out = []
     ends = np.cumsum(number)
     for doc, end, n in zip(rows["doc_id"], ends, number, strict=True):
@@ -92,7 +95,7 @@ def candidate_sets(rows: pd.DataFrame, keys: np.ndarray, number: np.ndarray, cla
                 found[order].tobytes() if linked else None,
             )
         )
-    return pd.DataFrame(out, columns=["doc_id", "n", "key", "rare", "tokens"])
+    return pd.DataFrame(out, columns=["doc_id", "n", "key", "rare", "tokens"]).join(rows.drop(columns=["doc_id", "text", "chunk"]))
 
 
 def entries(tokens: np.ndarray, rare: int) -> np.ndarray:
@@ -200,19 +203,20 @@ def family_links(compared: DataFrame, joined: DataFrame, sets: DataFrame, percen
     return met.groupBy("lead", "one", "two").applyInPandas(lambda rows: linked(rows, percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, *more: str) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
     Documents link when their sets of distinct five-word shingles have a Jaccard
     similarity of at least 0.75; component_id is the smallest doc_id that links
     reach.  Words are separated by white space and compared without the case of
-    A to Z.  Null, empty and blank texts have no shingles and no links.
+    A to Z.  Null, empty and blank texts have no shingles and no links.  more:
+    columns of ``docs``, whole numbers, that are returned too.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
     percent = 75
-    schema = "doc_id long, n long, key long, rare int, tokens binary"
-    found = stored(with_key_facts(docs.select("doc_id", "text"), text_bytes(docs), shingles, candidate_sets, schema))
+    schema = ", ".join(["doc_id long, n long, key long, rare int, tokens binary", *(f"{c} long" for c in more)])
+    found = stored(with_key_facts(docs.select("doc_id", "text", *more), text_bytes(docs), shingles, candidate_sets, schema))
     # Equal sets are one from here on; their key is a hash, so its order is random.
     sets = stored(
         found.where("tokens is not null").groupBy("key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("tokens").alias("tokens"))
@@ -231,11 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
     by_key = named.join(ids, "component").select("key", "component_id")
     return found.drop("tokens").join(by_key, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), *more
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one with the smallest doc_id, of each group of near duplicates; same columns."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return without_rows(docs, near_duplicates(with_text_hash(docs), "text_hash").where("doc_id <> component_id"))

@@ -55,6 +55,11 @@ def test_without_duplicates_keeps_columns_and_null_ids(spark):
     assert without_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copy_with_a_repeated_id_goes_alone(spark):
+    docs = spark.createDataFrame([(0, "a"), (1, "a"), (1, "b"), (2, "c d"), (2, "cd")], "doc_id long, text string")
+    assert sorted(map(tuple, without_duplicates(docs).collect())) == [(0, "a"), (1, "b"), (2, "c d")]
+
+
 def brute_lines(data, n):
     seen, out = set(), {}
     for i, t, *_ in sorted(data):

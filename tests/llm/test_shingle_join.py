@@ -60,3 +60,9 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 5, 5, 6, 7]
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_copy_with_a_repeated_id_goes_alone(spark):
+    text = " ".join(map(str, range(50)))
+    docs = spark.createDataFrame([(0, text), (1, text + " more"), (1, "other")], "doc_id long, text string")
+    assert sorted(map(tuple, without_near_duplicates(docs).collect())) == [(0, text), (1, "other")]
