@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 CHUNK_BYTES, RANGE_BYTES = 2 << 20, 32 << 20
 
 
-def frequency_class(chunks: np.ndarray, first: np.ndarray) -> np.ndarray:
+def frequency_class(chunks: list[np.ndarray]) -> np.ndarray:
     """Binary digits of each key's count: 1 for one text, 2 for two or three, 3 for four to seven, and so on."""
-    times = np.diff(np.append(first, len(chunks)))
-    return np.repeat(np.frexp(times.astype(np.float64))[1].astype(np.uint8), times)
+    keys = np.concatenate(chunks)
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[: len(keys)])
+    times = np.diff(np.append(first, len(keys)))
+    facts = np.empty(len(keys), np.uint8)
+    facts[order] = np.repeat(np.frexp(times.astype(np.float64))[1].astype(np.uint8), times)
+    return facts
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -41,16 +46,16 @@ def with_key_facts(
     keys: Callable[[pd.DataFrame], tuple[np.ndarray, Any]],
     use: Callable[[pd.DataFrame, np.ndarray, Any, np.ndarray], pd.DataFrame],
     schema: str,
-    fact: Callable[[np.ndarray, np.ndarray], np.ndarray] = frequency_class,
+    fact: Callable[[list[np.ndarray]], np.ndarray] = frequency_class,
     chunk: Column | None = None,
     digits: str = "<u4",
 ) -> DataFrame:
     """Apply ``use`` to chunks of ``docs`` (doc_id, text, ...) with a fact about each key.
 
     size: bytes of all texts.  keys: the 64-bit keys of a chunk, and anything
-    else that ``use`` needs again.  fact: gets the chunk of every key of a range,
-    sorted by key, then chunk, and where each key begins; returns a byte for
-    each.  chunk: a number for each row, by default dealt at random.  digits:
+    else that ``use`` needs again.  fact: gets the keys of a range from each chunk
+    in turn; returns a byte for each key, in the same order.  chunk: a number for
+    each row, by default dealt at random.  digits:
     with four bytes, two keys that agree in their leading bits count as one,
     which happens to one key in many thousands; with eight, keys are whole.
     """
@@ -73,14 +78,9 @@ def with_key_facts(
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
-        number = np.array([len(k) // width for k in rows["keys"]])
-        packed = np.frombuffer(b"".join(rows["keys"]), digits)
-        order = np.argsort(packed, kind="stable")
-        first = np.flatnonzero(np.diff(packed[order].astype(np.uint64), prepend=0) != 0)
-        first = first if len(packed) and first[:1].tolist() == [0] else np.append(0, first)[: len(packed)]
-        facts = np.empty(len(packed), np.uint8)
-        facts[order] = fact(np.repeat(rows["chunk"].to_numpy(), number)[order], first)
-        return pd.DataFrame({"chunk": rows["chunk"], "part": rows["part"], "facts": [c.tobytes() for c in np.split(facts, np.cumsum(number)[:-1])]})
+        found = [np.frombuffer(k, digits) for k in rows["keys"]]
+        facts = np.split(fact(found), np.cumsum([len(k) for k in found])[:-1])
+        return pd.DataFrame({"chunk": rows["chunk"], "part": rows["part"], "facts": [c.tobytes() for c in facts]})
 
     def join(rows: pd.DataFrame, judged: pd.DataFrame) -> pd.DataFrame:
         rows = sorted_texts(rows)

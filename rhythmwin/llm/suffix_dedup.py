@@ -189,10 +189,29 @@ def shard_strings(rows: pd.DataFrame) -> tuple[np.ndarray, tuple]:
     return digests(words, LENGTH)[order[new]], (order, np.cumsum(new) - 1, raw, ends)
 
 
-def earlier_shard_has(chunks: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Whether a key occurs in an earlier chunk; each key's chunks come in order."""
-    times = np.diff(np.append(first, len(chunks)))
-    return (chunks > np.repeat(chunks[first], times)).astype(np.uint8)
+def earlier_shard_has(shards: list[np.ndarray]) -> np.ndarray:
+    """Whether an earlier shard has a digest, for those of each shard in turn.
+
+    What earlier shards have is kept in sorted runs, each at least twice as long
+    as the next, so there are few to search and each digest is merged few times.
+    """
+    runs: list[np.ndarray] = []
+    out = [np.empty(0, np.uint8)]
+    for found in shards:
+        order = np.argsort(found)
+        fresh = found[order]
+        for run in runs:
+            at = np.searchsorted(run, fresh)
+            new = run[np.minimum(at, len(run) - 1)] != fresh
+            fresh, order = fresh[new], order[new]
+        known = np.ones(len(found), np.uint8)
+        known[order] = 0
+        out.append(known)
+        while runs and len(runs[-1]) < 2 * len(fresh):
+            fresh = np.sort(np.concatenate([runs.pop(), fresh]), kind="stable")
+        if len(fresh):
+            runs.append(fresh)
+    return np.concatenate(out)
 
 
 def without_repeats(rows: pd.DataFrame, keys: np.ndarray, where: tuple, earlier: np.ndarray) -> pd.DataFrame:

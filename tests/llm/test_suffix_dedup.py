@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from rhythmwin.llm import key_facts, suffix_dedup
-from rhythmwin.llm.suffix_dedup import repeated_substrings, suffix_array, words_at
+from rhythmwin.llm.suffix_dedup import earlier_shard_has, repeated_substrings, suffix_array, words_at
 
 
 def brute(data, n=50):
@@ -76,3 +76,15 @@ def test_suffixes_are_sorted():
     order = suffix_array(words_at(raw), np.arange(len(raw)), 50)
     cut = [text[i : i + 50] for i in order]
     assert sorted(order.tolist()) == list(range(len(raw))) and cut == sorted(cut)
+
+
+def test_digests_of_earlier_shards_are_found():
+    rng = np.random.default_rng(6)
+    top = np.uint64((1 << 64) - 1)
+    shards = [top - rng.permutation(900)[:n].astype(np.uint64) for n in (0, 300, 5, 1, 0, 200, 40, 40, 700, 3, *[20] * 30)]
+    seen, want = set(), []
+    for found in shards:
+        want += [int(x in seen) for x in found.tolist()]
+        seen.update(found.tolist())
+    assert earlier_shard_has(shards).tolist() == want and 0 < sum(want) < len(want)
+    assert earlier_shard_has([]).tolist() == []
