@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,3 +77,16 @@ def with_running_total(rows: DataFrame, order: list[Column], value: str, before:
         .withColumn(before, F.col("_offset") + F.coalesce(F.sum(value).over(earlier), F.lit(0)))
         .drop("_range", "_offset")
     )
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts whose ``text`` column has about ``most`` bytes, or one longer text.
+
+    Tasks that hold many small objects for each word stay within bounded memory.
+    """
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size) // most)) + 1
+        for first, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            if first < end:
+                yield batch.slice(first, end - first)

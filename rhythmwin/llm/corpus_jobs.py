@@ -1,7 +1,7 @@
 """Jobs over a corpus folder: each applies one operator to a whole table.
 
 Every job takes (spark, folder), where the folder holds the tables
-``documents``, ``embeddings``, ``pages`` and ``labels`` as Parquet, and returns
+``documents``, ``embeddings``, ``pages``, ``labels`` and ``benchmark`` as Parquet, and returns
 a DataFrame.
 """
 
@@ -13,7 +13,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhythmwin.llm import exact_dedup, line_dedup, mixing, neighbours, packing, sharding, shingle_join, suffix_dedup, toxicity, url_filter
+from rhythmwin.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    sharding,
+    shingle_join,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from rhythmwin.llm.common import corpus_table
 
 #: Host and path prefix, and whether the rule allows.
@@ -112,3 +125,23 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages the URL rules allow."""
     pages = corpus_table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, "url", URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark."""
+    found = decontamination.benchmark_passages(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its four main components, each with variance one."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    found = whitening.whitened(vectors.select("vec_id", whitening.quantised(F.col("embedding")).alias("x")))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
