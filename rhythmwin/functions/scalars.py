@@ -6,7 +6,7 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def strip_blank(c) -> Column:
     return F.regexp_replace(_col(c), f"^{_BLANKS}+|{_BLANKS}+$", "")
 
 
-def marker_label(note) -> Column:
+def marker_label(note, strip: Callable[[Column], Column] = strip_unicode_space) -> Column:
     """Rhythm label of an annotation note, or null when it is not a marker.
 
     A null note counts as empty.  After stripping white space, a note that
@@ -40,7 +40,7 @@ def marker_label(note) -> Column:
     rest of the text: ``"\\t(N\\n"`` -> ``N``, ``"("`` -> ``""``,
     ``"(N)"`` -> ``N)``, ``"N"`` -> null.  A full-width bracket is no marker.
     """
-    s = strip_unicode_space(F.coalesce(_col(note), F.lit("")))
+    s = strip(F.coalesce(_col(note), F.lit("")))
     return F.when(s.startswith("("), F.substring(s, 2, 1 << 30))
 
 

@@ -15,12 +15,12 @@ ordered per record.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rhythmwin.functions.scalars import marker_label, samples_to_seconds
+from rhythmwin.functions.scalars import marker_label, samples_to_seconds, strip_unicode_space
 from rhythmwin.session import join_small
 from rhythmwin.settings import REPORT_DROP_LABELS
 
@@ -33,14 +33,17 @@ SEGMENT_COLUMNS = (
 )
 
 
-def marker_labels(annotations: DataFrame, dedupe: bool = True) -> DataFrame:
+def marker_labels(
+    annotations: DataFrame, dedupe: bool = True, strip: Callable[[Column], Column] = strip_unicode_space
+) -> DataFrame:
     """Rows of ``annotations`` that are rhythm-change markers, with their label.
 
     Columns: record, ann_idx, sample, label.  Copies of one (record, ann_idx)
-    count once when ``dedupe`` is set.
+    count once when ``dedupe`` is set.  ``strip`` removes the white space around
+    a note.
     """
     m = annotations.select(
-        "record", "ann_idx", "sample", marker_label("aux_note").alias("label")
+        "record", "ann_idx", "sample", marker_label("aux_note", strip).alias("label")
     ).where(F.col("label").isNotNull())
     return m.dropDuplicates(["record", "ann_idx"]) if dedupe else m
 

@@ -64,7 +64,7 @@ STAGE_INPUTS = {
 
 # Version of the stage rules; raised whenever a stage's output for the same
 # input changes, so tables written under earlier rules are rebuilt.
-STAGE_RULES_VERSION = 3
+STAGE_RULES_VERSION = 4
 
 
 def _stage_stamp(spark: SparkSession, root: str, table: str, settings: dict) -> dict:

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rhythmwin.functions.scalars import encode_label, seconds_to_samples
+from rhythmwin.functions.scalars import encode_label, seconds_to_samples, strip_blank
 from rhythmwin.operators.segments import (
     SEGMENT_COLUMNS,
     filter_labels,
@@ -149,10 +149,14 @@ def splits_stage(
 
 
 def build_segments(splits: DataFrame, annotations: DataFrame) -> DataFrame:
-    # A record named by two identical metadata rows has two split rows; its
-    # segments are still produced once.
-    context = splits.select("record", "subject_id", "split", "fs", "sig_len").distinct()
-    segs = markers_to_segments(marker_labels(annotations, dedupe=False), context)
+    """Segments of every record of ``splits``, once.
+
+    A record that several metadata rows name has as many split rows; the one
+    with the last subject in text order gives its subject and split.
+    """
+    last = F.max(F.struct("subject_id", "split", "fs", "sig_len")).alias("row")
+    context = splits.groupBy("record").agg(last).select("record", "row.*")
+    segs = markers_to_segments(marker_labels(annotations, dedupe=False, strip=strip_blank), context)
     return with_seconds(segs).select(*SEGMENT_COLUMNS)
 
 

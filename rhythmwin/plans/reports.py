@@ -145,11 +145,11 @@ def window_yield_by_record(
         .join(kept, ["subject_id", "split", "record"], "left")
         .select("record", "windows", F.coalesce("kept", F.lit(0)).alias("kept"))
     )
-    return per_record.rollup("record").agg(
-        F.sum("windows").cast("long").alias("windows"),
-        F.sum("kept").cast("long").alias("kept"),
-        (F.sum("windows") - F.sum("kept")).cast("long").alias("skipped"),
+    total = per_record.agg(  # a row even when no record has a segment left
+        F.lit(None).cast("string").alias("record"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("windows", "kept")],
     )
+    return per_record.union(total).withColumn("skipped", F.col("windows") - F.col("kept"))
 
 
 # ---------------------------------------------------------------- manifest

@@ -83,7 +83,10 @@ bounded AS (
     SELECT s.record, s.subject_id, s.split, s.fs, s.sig_len, m.sample AS start_sample,
         coalesce(lead(m.sample) OVER (PARTITION BY m.record ORDER BY m.sample, m.ann_idx), s.sig_len) AS end_sample,
         m.label
-    FROM markers m JOIN (SELECT DISTINCT record, subject_id, split, fs, sig_len FROM splits) s USING (record)
+    FROM markers m JOIN (
+        SELECT record, max(subject_id) AS subject_id, arg_max(split, subject_id) AS split, any_value(fs) AS fs, any_value(sig_len) AS sig_len
+        FROM splits GROUP BY record
+    ) s USING (record)
 ),
 segments AS (
     SELECT record, subject_id, split, fs, sig_len, start_sample, end_sample,

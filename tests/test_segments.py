@@ -4,6 +4,8 @@ from rhythmwin.operators.segments import (
     markers_to_segments,
     remap_labels,
 )
+from rhythmwin.plans.pipeline import build_manifest, build_segments
+from rhythmwin.plans.reports import window_yield_by_record
 
 ANN = "record string, ann_idx bigint, sample bigint, symbol string, chan int, aux_note string"
 REC = "record string, sig_len bigint"
@@ -73,3 +75,33 @@ def test_label_schemes(spark):
     assert sorted(got["svt"]) == sorted(["N", "AFIB", "AFL", "AT", "SVT", "SVT"])
     assert sorted(got["other"]) == sorted(["N", "AFIB", "AFL", "AT", "OTHER", "OTHER", "OTHER"])
     assert sorted(got["6"]) == sorted(["N", "AFIB", "AFL", "AT", "NOD", "PAT"])
+
+
+SPLIT = "record string, subject_id string, split string, fs double, sig_len bigint"
+
+
+def test_a_record_with_two_subjects_gives_its_segments_and_windows_once(spark):
+    splits = spark.createDataFrame(
+        [("r1", "S1", "train", 10.0, 900), ("r1", "S2", "test", 10.0, 900), ("r1", "S2", "test", 10.0, 900), ("r2", "S1", "train", 10.0, 900)], SPLIT
+    )
+    notes = spark.createDataFrame([(r, i, s, "+", 0, n) for r in ("r1", "r2") for i, s, n in [(0, 0, "(N"), (1, 450, "(AFIB")]], ANN)
+    found = build_segments(splits, notes)
+    assert sorted((r.record, r.subject_id, r.split, r.start_sample) for r in found.collect()) == [
+        ("r1", "S2", "test", 0), ("r1", "S2", "test", 450), ("r2", "S1", "train", 0), ("r2", "S1", "train", 450),
+    ]
+    lengths = spark.createDataFrame([("r1", 900), ("r2", 900)], "record string, have bigint")
+    manifest = build_manifest(found, lengths)
+    assert manifest.count() == manifest.select("record", "start_sample").distinct().count() > 0
+
+
+def test_only_ascii_white_space_is_stripped_from_segment_notes(spark):
+    splits = spark.createDataFrame([("r1", "S1", "train", 10.0, 900)], SPLIT)
+    notes = spark.createDataFrame([("r1", 0, 0, "+", 0, "\t(N\u00a0\r\n"), ("r1", 1, 400, "+", 0, "\u00a0(AT")], ANN)
+    assert [(r.start_sample, r.end_sample, r.label) for r in build_segments(splits, notes).collect()] == [(0, 900, "N\u00a0")]
+    assert sorted(r.label for r in marker_labels(notes).collect()) == ["AT", "N"]
+
+
+def test_yield_has_a_total_without_any_segment(spark):
+    splits = spark.createDataFrame([("r1", "S1", "train", 10.0, 900)], SPLIT)
+    notes = spark.createDataFrame([("r1", 0, 0, "+", 0, "(B")], ANN)
+    assert [tuple(r) for r in window_yield_by_record(build_segments(splits, notes)).collect()] == [(None, 0, 0, 0)]
