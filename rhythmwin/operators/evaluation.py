@@ -131,6 +131,47 @@ def best_epochs(summary: DataFrame) -> DataFrame:
     )
 
 
+def _f1(tp, support, predicted):
+    """F1 of a class from its counts; 0 when nothing was labelled or predicted so."""
+    return _ratio(2 * tp, support + predicted)
+
+
+def subject_jackknife(scored: DataFrame, keys=GROUP) -> DataFrame:
+    """How far a group's macro F1 hangs on single subjects.
+
+    ``scored``: ``keys``, k, subject_id, label_id, pred_id.  Leaving a subject out
+    changes only the classes that it has rows of, and their counts by
+    subtraction, so one pass over the rows gives every subject's value.
+    Output: ``keys``, subjects, macro_f1, std_error (jackknife), lowest and highest
+    value without one subject; the last three are null for a single subject.
+    """
+    inside = scored.where((F.col("label_id") >= 0) & (F.col("label_id") < F.col("k")))
+    cells = inside.groupBy(*keys, "k", "subject_id", "label_id", "pred_id").agg(F.count(F.lit(1)).alias("n"))
+    hit, none = F.when(F.col("label_id") == F.col("pred_id"), F.col("n")).otherwise(0), F.lit(0).cast("long")
+    sides = F.inline(
+        F.array(
+            F.struct(F.col("label_id").alias("c"), hit.alias("tp"), F.col("n").alias("support"), none.alias("predicted")),
+            F.struct(F.col("pred_id").alias("c"), none.alias("tp"), none.alias("support"), F.col("n").alias("predicted")),
+        )
+    )
+    counts = ("tp", "support", "predicted")
+    own = cells.select(*keys, "k", "subject_id", sides).groupBy(*keys, "k", "subject_id", "c").agg(*[F.sum(x).alias(x) for x in counts])
+    every = own.groupBy(*keys, "k", "c").agg(*[F.sum(x).alias(f"all_{x}") for x in counts])
+    f1 = _f1(*[F.col(f"all_{x}") for x in counts])
+    change = _f1(*[F.col(f"all_{x}") - F.col(x) for x in counts]) - f1
+    changes = own.join(every, [*keys, "k", "c"]).groupBy(*keys, "subject_id").agg(F.sum(change).alias("change"))
+    total = every.groupBy(*keys, "k").agg(F.sum(f1).alias("f1"))
+    left_out = changes.join(total, list(keys)).withColumn("value", (F.col("f1") + F.col("change")) / F.col("k"))
+    several = lambda c: F.when(F.count(F.lit(1)) > 1, c)
+    return left_out.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("subjects"),
+        F.first(F.col("f1") / F.col("k")).alias("macro_f1"),
+        several(F.sqrt((F.count(F.lit(1)) - 1) * F.var_pop("value"))).alias("std_error"),
+        several(F.min("value")).alias("lowest"),
+        several(F.max("value")).alias("highest"),
+    )
+
+
 # Start samples per numbering block of an evaluation prefix: rows are counted
 # per (subject, record, block), so no task orders a whole split of a run.
 PREFIX_BLOCK_SAMPLES = 1 << 22

@@ -30,11 +30,12 @@ def last_window_index(extent_sec, win_sec: float, stride_sec: float):
     return F.floor((ext - F.lit(win_sec) + F.lit(GRID_TOLERANCE)) / F.lit(stride_sec)).cast("long")
 
 
-def window_grid(records: DataFrame, win_sec: float = 30.0, stride_sec: float = 5.0) -> DataFrame:
-    """Every full window of every record with positive fs and sig_len.
+def window_grid(records: DataFrame, win_sec: float = 30.0, stride_sec: float | None = 5.0) -> DataFrame:
+    """Every full window of every record with positive fs and sig_len, side by side without a stride.
 
     ``records``: record, fs, sig_len.  Output: record, k, start_sec, end_sec.
     """
+    stride_sec = win_sec if stride_sec is None else stride_sec
     k_max = last_window_index(F.col("sig_len") / F.col("fs"), win_sec, stride_sec)
     return (
         records.where((F.col("fs") > 0) & (F.col("sig_len") > 0))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rhythmwin.operators import batches as B
+from rhythmwin.operators import beats as BT
 from rhythmwin.operators import channel_stats as CS
 from rhythmwin.operators import datasets as DS
 from rhythmwin.operators import evaluation as E
@@ -366,6 +367,12 @@ def missing_sample_share(spark: SparkSession, root: str) -> DataFrame:
     return SIG.missing_sample_share(a.dat_blocks, INV.parse_headers(a.header_files))
 
 
+def verify_signal_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Every signal channel against its header's length, first value and checksum."""
+    a = Archive(spark, root)
+    return SIG.verify_integrity(a.dat_blocks, INV.parse_headers(a.header_files), signal_lengths_of(spark, root))
+
+
 def marker_labels(spark: SparkSession, root: str) -> DataFrame:
     """Rhythm label of every rhythm-change marker annotation."""
     return S.marker_labels(Archive(spark, root).annotations)
@@ -441,6 +448,21 @@ def segment_time_by_label(spark: SparkSession, root: str) -> DataFrame:
     return RP.segment_time_by_label(segments_of(spark, root))
 
 
+def segment_beat_report(spark: SparkSession, root: str) -> DataFrame:
+    """Beats, ectopic beats, heart rate and beat-to-beat irregularity of every segment."""
+    return BT.segment_beat_report(segments_of(spark, root), Archive(spark, root).annotations)
+
+
+def af_burden_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Share of labelled time in atrial fibrillation, episodes and the longest one per subject."""
+    return RP.af_burden_by_subject(segments_of(spark, root))
+
+
+def compare_window_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Kept windows per class under several window lengths and strides."""
+    return RP.compare_window_settings(segments_of(spark, root), signal_lengths_of(spark, root))
+
+
 def window_majority_labels(spark: SparkSession, root: str) -> DataFrame:
     """Majority label and its share for every covered grid window."""
     return RP.window_majority_labels(segments_of(spark, root), DatasetSettings())
@@ -549,6 +571,17 @@ def weighted_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
     return E.weighted_cross_entropy(_scored(spark, root))
 
 
+def subject_jackknife(spark: SparkSession, root: str) -> DataFrame:
+    """Macro F1 per run, epoch and split, with its spread when single subjects are left out."""
+    return E.subject_jackknife(_scored(spark, root))
+
+
+def predicted_rhythm_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's overlapping test predictions as one rhythm timeline per recording."""
+    a = Archive(spark, root)
+    return RP.predicted_rhythm_timeline(a.predictions, a.train_runs, index_of(spark, root))
+
+
 def check_subject_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Subjects with evaluation windows in more than one split of a run."""
     return SP.subject_leakage(Archive(spark, root).predictions, ("run_id",))

@@ -2,11 +2,13 @@
 
 Each ``sql/<job>.sql`` file computes a job's result straight from the raw
 archive tables, registered as views under their own names.  The tests run it
-in DuckDB and compare it with the Spark job.
+in DuckDB and compare it with the Spark job.  ``{other_job}`` in a file stands
+for the result of that job's file.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,5 @@ def reference_sql() -> dict[str, str]:
     for f in sorted(folder.iterdir(), key=lambda p: p.name):
         if f.name.endswith(".sql"):
             out[f.name[: -len(".sql")]] = f.read_text()
-    return out
+    expand = lambda sql: re.sub(r"\{([a-z]\w*)\}", lambda m: f"({expand(out[m[1]])})", sql)
+    return {name: expand(sql) for name, sql in out.items()}

@@ -36,7 +36,7 @@ from rhythmwin.settings import DatasetSettings, SplitSettings
 from rhythmwin.sources.archive import Archive
 from rhythmwin.sources.inventory import INDEX_COLUMNS, parse_headers, record_index, scan_subject_metadata
 from rhythmwin.sources.params import check_params, write_params
-from rhythmwin.sources.signals import signal_lengths
+from rhythmwin.sources.signals import known_lengths, signal_lengths
 from rhythmwin.sources.stages import StageStore
 
 log = logging.getLogger(__name__)
@@ -211,9 +211,7 @@ def build_manifest(
     settings: DatasetSettings = DatasetSettings(),
 ) -> DataFrame:
     """The window manifest: kept windows that the signal covers, numbered into chunks."""
-    unknown = F.raise_error(F.format_string("record %s: unsupported signal format", F.col("record"))).cast("long")
-    have = F.coalesce("have", unknown).alias("have")
-    kept = join_small(majority_windows(segments, settings), lengths.select("record", have), "record")
+    kept = join_small(majority_windows(segments, settings), known_lengths(lengths), "record")
     kept = kept.where(F.col("end_sample") <= F.col("have"))
     # Numbering counts the kept windows per bucket and then numbers them, so
     # it reads them twice; they are materialised once in the shared folder so

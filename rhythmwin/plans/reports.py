@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rhythmwin.functions.scalars import seconds_to_samples
 from rhythmwin.operators import evaluation as E
 from rhythmwin.operators import runlogs as R
-from rhythmwin.operators.segments import remap_labels
+from rhythmwin.operators.intervals import merge_touching
+from rhythmwin.operators.segments import filter_labels, remap_labels
+from rhythmwin.operators.timeline import last_scored_epoch, majority_timeline
 from rhythmwin.operators.splits import split_sizes
 from rhythmwin.operators.windows import last_window_index, majority_labels, touched_windows
 from rhythmwin.session import join_small
 from rhythmwin.settings import LABEL_SCHEMES, DatasetSettings, SplitSettings
 from rhythmwin.sources.inventory import listed_records
+from rhythmwin.sources.signals import known_lengths
 
 # File kinds of a record and whether each is required.
 RECORD_FILES = (("hea", True), ("dat", True), ("atr", False), ("qrs", False))
@@ -152,6 +156,66 @@ def window_yield_by_record(
     return per_record.union(total).withColumn("skipped", F.col("windows") - F.col("kept"))
 
 
+def af_burden_by_subject(segments: DataFrame, label: str = "AFIB") -> DataFrame:
+    """Share of every subject's labelled time in one rhythm, its episodes and the longest one.
+
+    An episode is a chain of segments with the label, each starting where the one
+    before ends, so a repeated marker inside it changes nothing.
+    """
+    segs = segments.where(F.col("fs") > 0)
+    own = F.coalesce(F.sum(F.when(F.col("label") == label, F.col("duration_sec"))), F.lit(0.0))
+    totals = segs.groupBy("subject_id").agg(
+        F.count_distinct("record").alias("records"), F.sum("duration_sec").alias("labelled_sec"), own.alias("af_sec")
+    )
+    episodes = merge_touching(segs.where(F.col("label") == label), ("subject_id", "record", "fs"), "label")
+    length = (F.col("end_sample") - F.col("start_sample")) / F.col("fs")
+    longest = episodes.groupBy("subject_id").agg(F.count(F.lit(1)).alias("episodes"), F.max(length).alias("longest_sec"))
+    return totals.join(longest, "subject_id", "left").select(
+        "subject_id", "records", "labelled_sec", "af_sec",
+        (F.col("af_sec") / F.col("labelled_sec")).alias("burden"),
+        F.coalesce("episodes", F.lit(0)).cast("long").alias("episodes"),
+        F.coalesce("longest_sec", F.lit(0.0)).alias("longest_sec"),
+    )
+
+
+# Window lengths and strides in seconds to choose from; None: windows side by side.
+WINDOW_CHOICES = ((10.0, 5.0), (10.0, None), (30.0, 5.0), (30.0, 10.0), (30.0, None))
+
+
+def compare_window_settings(
+    segments: DataFrame, lengths: DataFrame,
+    choices: Sequence[tuple[float, float | None]] = WINDOW_CHOICES, settings: DatasetSettings = DatasetSettings(),
+) -> DataFrame:
+    """Windows per class that a dataset would have under each choice of window length and stride.
+
+    The segments are read once for all choices; every other rule is that of the
+    manifest.  One row per choice and class, also without windows.
+    """
+    spark = segments.sparkSession
+    choices = sorted({(float(win), float(win if stride is None else stride)) for win, stride in choices})
+    grids = F.array(*[F.struct(F.lit(win).alias("win_sec"), F.lit(stride).alias("stride_sec")) for win, stride in choices])
+    grid = ("win_sec", "stride_sec")
+    segs = filter_labels(segments, keep=settings.classes).where((F.col("fs") > 0) & (F.col("sig_len") > 0))
+    segs = segs.select("record", "fs", "sig_len", "start_sample", "end_sample", "label", F.inline(grids))
+    touched = touched_windows(segs, F.col("sig_len") / F.col("fs"), F.col("win_sec"), F.col("stride_sec"), (*grid, "fs"))
+    end = seconds_to_samples(F.col("k") * F.col("stride_sec") + F.col("win_sec"), "fs")
+    kept = majority_labels(touched, (*grid, "fs")).where(F.col("frac") >= F.lit(settings.majority_thr))
+    kept = join_small(kept, known_lengths(lengths), "record").where(end <= F.col("have"))
+    per_record = kept.groupBy(*grid, "label", "record").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_record.groupBy(*grid, "label").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("records"))
+    rows = [(win, stride, label) for win, stride in choices for label in settings.classes]
+    every = spark.createDataFrame(rows, "win_sec double, stride_sec double, label string")
+    total = F.sum("windows").over(Window.partitionBy(*grid))
+    return (
+        every.join(counts, [*grid, "label"], "left")
+        .withColumn("windows", F.coalesce("n", F.lit(0)).cast("long"))
+        .select(
+            *grid, "label", "windows", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+            F.when(total > 0, F.col("windows") / total).otherwise(0.0).alias("share"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- manifest
 
 
@@ -288,3 +352,25 @@ def epoch_log(step_log: DataFrame, predictions: DataFrame, train_runs: DataFrame
         .join(rate, ["run_id", "epoch"], "left")
         .select("run_id", "epoch", "epoch_duration_s", "train_loss_epoch", "val_f1_macro", "val_acc", "samples_per_sec_epoch")
     )
+
+
+def predicted_rhythm_timeline(predictions: DataFrame, train_runs: DataFrame, index: DataFrame) -> DataFrame:
+    """From when to when each run sees which rhythm in a recording.
+
+    Uses the test windows of each run's last scored epoch; windows without an
+    indexed record with a positive rate are left out.
+    """
+    runs = E.run_classes(train_runs)
+    scored = last_scored_epoch(E.valid_scored(predictions, runs))
+    rates = index.where(F.col("fs") > 0).select("record", "fs")
+    windows = join_small(join_small(scored.drop("classes"), rates, "record"), train_runs.select("run_id", "win_sec"), "run_id").select(
+        "run_id", "record", "fs", "start_sample", "pred_id",
+        (F.col("start_sample") + seconds_to_samples("win_sec", "fs")).alias("end_sample"),
+    )
+    most = runs.agg(F.max("k")).first()[0] or 1
+    found = majority_timeline(windows, ("run_id", "record", "fs"), most)
+    return join_small(found, runs.select("run_id", "classes"), "run_id").select(
+        "run_id", "record", "start_sample", "end_sample", F.col("pred_id").alias("label_id"),
+        F.get("classes", F.col("pred_id").cast("int")).alias("label"),
+        ((F.col("end_sample") - F.col("start_sample")) / F.col("fs")).alias("duration_sec"),
+    )

@@ -44,13 +44,17 @@ class SplitSettings:
 @dataclass(frozen=True)
 class DatasetSettings:
     win_sec: float = 30.0
-    stride_sec: float = 5.0
+    stride_sec: float | None = 5.0  # None: windows side by side
     channels: str = "both"
     majority_thr: float = 0.60
     classes: tuple[str, ...] = DEFAULT_CLASSES
     chunk_size: int = 4096
     fmt: str = "npy"
 
+    def __post_init__(self) -> None:
+        if self.stride_sec is None:
+            object.__setattr__(self, "stride_sec", self.win_sec)
+
     def check(self) -> None:
         if not (self.win_sec > 0 and self.stride_sec > 0):
             raise ValueError("win_sec and stride_sec must be positive")

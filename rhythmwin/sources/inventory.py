@@ -71,7 +71,7 @@ def parse_headers(header_files: DataFrame) -> DataFrame:
     """Parse every header directly in raw/ into record fields and channel specs.
 
     Columns: record, path, n_sig, fs, sig_len, base_time, base_date,
-    channels ARRAY<STRUCT<file, fmt, gain, baseline, adc_zero, description>>.
+    channels ARRAY<STRUCT<file, fmt, gain, baseline, adc_zero, initial, checksum, description>>.
     ``gain`` is already defaulted (0 or missing means 200) and ``baseline``
     falls back to ``adc_zero``.
     """
@@ -101,6 +101,8 @@ def parse_headers(header_files: DataFrame) -> DataFrame:
             F.when(gain.isNull() | (gain == 0), F.lit(200.0)).otherwise(gain).alias("gain"),
             F.coalesce(baseline_text.try_cast("long"), adc_zero).alias("baseline"),
             adc_zero.alias("adc_zero"),
+            F.try_element_at(f, F.lit(6)).try_cast("long").alias("initial"),
+            F.try_element_at(f, F.lit(7)).try_cast("long").alias("checksum"),
             F.regexp_extract(line, _DESCRIPTION, 1).alias("description"),
         )
 

@@ -27,6 +27,7 @@ SUPPORTED_FORMATS = (16, 212)
 
 PIECE_SCHEMA = "record string, block_idx long, s long, v array<array<float>>"
 COUNT_SCHEMA = "record string, byte_offset long, channel int, samples long, missing long"
+SUM_SCHEMA = "record string, byte_offset long, channel int, initial long, total long"
 
 
 class UnsupportedFormatError(ValueError):
@@ -69,6 +70,12 @@ def signal_lengths(dat_blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def known_lengths(lengths: DataFrame) -> DataFrame:
+    """record and have; fails on a record whose header names an unsupported format."""
+    unknown = F.raise_error(F.format_string("record %s: unsupported signal format", F.col("record"))).cast("long")
+    return lengths.select("record", F.coalesce("have", unknown).alias("have"))
+
+
 def _digital(content: bytes, fmt: int, n_sig: int) -> tuple[np.ndarray, np.ndarray]:
     """Digital frames (n, n_sig) and the missing mask of one block."""
     if fmt == 16:
@@ -245,3 +252,76 @@ def missing_sample_share(dat_blocks: DataFrame, headers: DataFrame) -> DataFrame
             F.when(F.col("samples") > 0, F.col("missing") / F.col("samples")).alias("share"),
         )
     )
+
+
+# ---------------------------------------------------------------- integrity
+
+
+def _byte_values(content: bytes, offset: int, fmt: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """What each byte adds to digital samples: (sample positions in the file, values).
+
+    A sample is a sum over its bytes, the sign bit counting negative, so bytes of
+    one sample may lie in different blocks.
+    """
+    b = np.frombuffer(content, np.uint8).astype(np.int64)
+    at = offset + np.arange(len(b))
+    if fmt == 16:
+        high = at % 2 == 1
+        return [(at // 2, np.where(high, (b << 8) - ((b >> 7) << 16), b))]
+    group, part = at // 3, at % 3
+    middle = part == 1
+    low, high = b[middle] & 15, b[middle] >> 4
+    nibble = lambda n: ((n & 7) << 8) - ((n >> 3) << 11)
+    return [
+        (2 * group[~middle] + (part[~middle] == 2), b[~middle]),
+        (2 * group[middle], nibble(low)),
+        (2 * group[middle] + 1, nibble(high)),
+    ]
+
+
+def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            fmt, n_sig = row["fmt"], row["n_sig"]
+            if fmt not in SUPPORTED_FORMATS:
+                raise UnsupportedFormatError(f"record {row['record']}: unsupported signal format {fmt}")
+            initial, total = np.zeros(n_sig), np.zeros(n_sig)
+            for sample, value in _byte_values(row["content"], row["byte_offset"], fmt):
+                whole = sample < row["have"] * n_sig
+                total += np.bincount(sample[whole] % n_sig, value[whole], n_sig)
+                first = whole & (sample < n_sig)
+                initial += np.bincount(sample[first], value[first], n_sig)
+            out += [(row["record"], row["byte_offset"], c, int(initial[c]), int(total[c])) for c in range(n_sig)]
+        names = ("record", "byte_offset", "channel", "initial", "total")
+        types = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+        columns = zip(*out, strict=True) if out else [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+
+def verify_integrity(dat_blocks: DataFrame, headers: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Every channel's stored samples against the length, first value and checksum of its header.
+
+    ``lengths``: record and have, as :func:`signal_lengths` gives them.  One row per
+    channel of ``headers``: record, channel, expected, samples, first_ok,
+    checksum_ok (null without samples) and intact.  Bytes are summed up where
+    they lie, in any order and cut anywhere; copies of a block count once.
+    """
+    ensure_importable(dat_blocks.sparkSession)
+    lengths = lengths.select("record", "have")
+    rows = join_small(_with_specs(dat_blocks, headers), lengths, "record").select("record", "byte_offset", "content", "fmt", "n_sig", "have")
+    blocks = rows.mapInArrow(_sum_batches, SUM_SCHEMA).groupBy("record", "byte_offset", "channel").agg(F.first("initial").alias("initial"), F.first("total").alias("total"))
+    sums = blocks.groupBy("record", "channel").agg(F.sum("initial").alias("_initial"), F.sum("total").alias("_total"))
+    channels = headers.select("record", F.col("sig_len").alias("expected"), F.posexplode("channels").alias("channel", "spec"))
+    samples = F.coalesce("have", F.lit(0)).cast("long")
+    agrees = lambda test: F.when(F.col("samples") > 0, F.coalesce(test, F.lit(False)))
+    return (
+        channels.join(lengths, "record", "left").join(sums, ["record", "channel"], "left")
+        .withColumn("samples", samples)
+        .withColumn("first_ok", agrees(F.col("_initial") == F.col("spec.initial")))
+        .withColumn("checksum_ok", agrees(F.pmod(F.col("_total") - F.col("spec.checksum"), F.lit(65536)) == 0))
+        .select(
+            "record", "channel", "expected", "samples", "first_ok", "checksum_ok",
+            F.coalesce((F.col("samples") == F.col("expected")) & F.col("first_ok") & F.col("checksum_ok"), F.lit(False)).alias("intact"),
+        )
+    )

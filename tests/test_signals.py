@@ -1,3 +1,4 @@
+import random
 import struct
 
 import numpy as np
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rhythmwin.operators.datasets import select_channels, shape_report, slice_windows
 from rhythmwin.sources.inventory import parse_headers
-from rhythmwin.sources.signals import decode_signal_blocks, missing_sample_share
+from rhythmwin.sources.signals import decode_signal_blocks, missing_sample_share, signal_lengths, verify_integrity
 
 BLOCKS = "record string, file_name string, byte_offset bigint, content binary"
 
@@ -84,3 +85,32 @@ def test_channel_choice_and_shape_report(spark):
 
     with pytest.raises(ValueError):
         select_channels("x", "ecg3")
+
+
+def test_integrity_does_not_depend_on_how_files_are_cut(spark):
+    rng = np.random.default_rng(9)
+    cuts = random.Random(9)
+    texts, blocks, changed, want = [], [], [], []
+    for record, fmt, n_sig, frames in [("201", 16, 3, 500), ("202", 212, 2, 501), ("203", 212, 1, 40), ("204", 16, 1, 1)]:
+        low, high = (-32768, 32767) if fmt == 16 else (-2048, 2047)
+        digital = rng.integers(low, high, (frames, n_sig), endpoint=True)
+        sums, flat = digital.sum(0), digital.ravel().tolist()
+        raw = struct.pack(f"<{len(flat)}h", *flat) if fmt == 16 else fmt212(flat)
+        lines = [f"{record}.dat {fmt} 200 16 0 {digital[0, c]} {(sums[c] + 32768) % 65536 - 32768} 0 ch {c}" for c in range(n_sig)]
+        texts.append((f"raw/{record}.hea", "\n".join([f"{record} {n_sig} 100 {frames}", *lines])))
+        edges = sorted({0, len(raw), *(cuts.randrange(len(raw)) for _ in range(9))})
+        pieces = [(record, "x.dat", a, raw[a:b]) for a, b in zip(edges, edges[1:])]
+        blocks += pieces + pieces[:2]  # copied blocks count once
+        changed.append((record, "x.dat", 0, bytes([raw[0] ^ 1]) + raw[1:]))
+        want += [(record, c, frames, frames, True, True, True) for c in range(n_sig)]
+    texts.append(("raw/205.hea", "205 1 100 77\n205.dat 16 200 16 0 5 6 0 no signal"))
+    h = headers(spark, texts)
+
+    def check(rows):
+        table = spark.createDataFrame(rows, BLOCKS)
+        return sorted(map(tuple, verify_integrity(table, h, signal_lengths(table, h)).collect()))
+
+    silent = ("205", 0, 77, 0, None, None, False)
+    assert check(blocks) == [*want, silent]
+    assert [r[6] for r in check(changed)] == [w[1] != 0 for w in want] + [False]
+    assert [r[3:] for r in check([b for b in blocks if b[0] != "204"]) if r[0] == "204"] == [(0, None, None, False)]

@@ -35,6 +35,8 @@ def test_window_grid_full_windows_only(spark):
     )
     got = {r.record: r.n for r in window_grid(recs, 30.0, 5.0).groupBy("record").agg(F.count("*").alias("n")).collect()}
     assert got == {"a": 1, "e": 2}
+    assert [r.start_sec for r in window_grid(recs, 10.0, None).where("record = 'a'").orderBy("k").collect()] == [0.0, 10.0, 20.0]
+    assert DatasetSettings(stride_sec=None).tag() == DatasetSettings(stride_sec=30.0).tag()
 
 
 def test_majority_matches_brute_force(spark):
