@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rhythmwin.session import cut_lineage
+
 GRID_TOLERANCE = 1e-9
 # Windows per numbering bucket when kept windows are numbered globally.
 NUMBERING_BUCKET_WINDOWS = 1 << 16
@@ -116,6 +118,26 @@ def majority_labels(touched: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def running_total(rows: DataFrame, order: tuple[str, ...], value: str, before: str) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over all rows that come earlier in ``order``.
+
+    Rows are sorted by ranges, every range is summed, and each adds the ranges
+    before it to the sums of its own rows; only one row per range is ordered in
+    a single task.
+    """
+    # Materialised, so that both passes see the same ranges.
+    ranged = cut_lineage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(starts), "_range")  # one row per shuffle partition
+        .withColumn(before, F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .drop("_range", "_start")
+    )
+
+
 def number_rows(
     rows: DataFrame,
     partition_keys: tuple[str, ...],
@@ -125,22 +147,20 @@ def number_rows(
     """Number rows from 0 within ``partition_keys`` in (``bucket_keys``,
     ``order_cols``) order, without ordering all rows in one task.
 
-    Rows are counted per bucket, a running sum over that small count table
-    gives each bucket its first number, and every bucket numbers its own rows
-    in its own task.  Adds column ``i``.
+    Rows are counted per bucket, a running sum over that count table gives each
+    bucket its first number, and every bucket numbers its own rows in its own
+    task.  Adds column ``i``.  Buckets are ordered in one task per value of
+    ``partition_keys``, and by ranges without such keys.
     """
     counts = rows.groupBy(*partition_keys, *bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: small enough to order per partition key.  The join
-    # back is left to adaptive execution, which broadcasts this table once its
-    # real size is known; counting it up front would run the upstream twice.
-    running = (
-        Window.partitionBy(*partition_keys)
-        .orderBy(*bucket_keys)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    bases = counts.select(
-        *partition_keys, *bucket_keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base")
-    )
+    # The join back is left to adaptive execution, which broadcasts the table of
+    # buckets once its real size is known; counting it up front would run the
+    # upstream twice.
+    if partition_keys:
+        running = Window.partitionBy(*partition_keys).orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, -1)
+        bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    else:
+        bases = running_total(counts, bucket_keys, "_n", "_base").drop("_n")
     in_bucket = Window.partitionBy(*partition_keys, *bucket_keys).orderBy(*order_cols)
     return (
         rows.join(bases, [*partition_keys, *bucket_keys])

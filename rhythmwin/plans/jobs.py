@@ -13,6 +13,7 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,6 +214,27 @@ def run_data_stages(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "stage string, table_name string, rows bigint")
 
 
+# Sort order of the ordered copies of the stage tables.
+TABLE_ORDERS = {
+    "index": ("record",),
+    "splits": ("split", "subject_id", "record"),
+    "segments": ("split", "subject_id", "record", "start_sample"),
+    "manifest": ("split", "subject_id", "record", "start_sample"),
+}
+
+
+def write_ordered_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stage tables sorted over all their files, below ``ordered/`` in the workspace.
+
+    Readers get ordered rows file by file, and a look-up by record or subject
+    opens the few files whose key range holds it.  Returns a row for each file.
+    """
+    store = StageStore(spark, workspace(spark, root) + "/ordered")
+    tables = {"index": index_of, "splits": splits_of, "segments": segments_of, "manifest": manifest_of}
+    files = [store.write_ordered(t, tables[t](spark, root), order) for t, order in TABLE_ORDERS.items()]
+    return reduce(DataFrame.unionByName, files)
+
+
 def windows_past_signal(spark: SparkSession, root: str) -> DataFrame:
     """Majority-kept windows left out because the signal is missing or short."""
     return P.windows_past_signal(segments_of(spark, root), signal_lengths_of(spark, root))
@@ -274,19 +296,32 @@ def window_channel_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
     """Chunks, windows and distinct (t, c) shapes of the window dataset."""
-    return DS.shape_report(dataset_of(spark, root).read())
+    return DS.shape_report(dataset_of(spark, root).shapes(), F.col("shape"))
 
 
 def export_tensor_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Export every window of the dataset as array files, five for each chunk
-    and window shape, and return the stored receipts."""
+    and window shape, with a manifest, and return the stored receipts."""
     store = dataset_of(spark, root)
     folder = store.folder + "/export"
     receipts = TEN.export_chunks(store.read(), folder)
     receipts.write.mode("overwrite").parquet(folder + "_receipts")
+    TEN.archive_manifest(store.read()).write.mode("overwrite").parquet(folder + "_manifest")
+    write_params(spark, folder + "_source", read_params(spark, store.source_path))
     return spark.read.parquet(folder + "_receipts")
 
 
+def import_tensor_chunks(spark: SparkSession, root: str, overwrite: bool = False) -> DataFrame:
+    """Dataset rows of the exported array files (exporting first if there are
+    none of the current dataset); archives already converted are skipped
+    unless ``overwrite``."""
+    store = dataset_of(spark, root)
+    folder = store.folder + "/export"
+    if read_params(spark, folder + "_source") != read_params(spark, store.source_path):
+        export_tensor_chunks(spark, root)
+    return TEN.import_chunks(spark, folder, spark.read.parquet(folder + "_manifest"), store.folder + "/imported", overwrite)
+
+
 def run_folder(spark: SparkSession, root: str) -> TR.RunFolder:
     """Folder of the training run with the shipped settings."""
     name = TR.run_name(DatasetSettings(), TrainSettings())

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from rhythmwin.session import ensure_importable, join_small
 from rhythmwin.settings import SIGNAL_BLOCK_SAMPLES
@@ -34,14 +35,15 @@ class UnsupportedFormatError(ValueError):
     """A header names a signal format this decoder does not read."""
 
 
-def channel_specs(headers: DataFrame) -> DataFrame:
-    """Per record: n_sig, fmt (of the first channel), gains and baselines."""
+def channel_specs(headers: DataFrame, *more: str) -> DataFrame:
+    """Per record: n_sig, fmt (of the first channel), gains, baselines and ``more`` columns of ``headers``."""
     return headers.select(
         "record",
         F.col("n_sig").cast("int").alias("n_sig"),
         F.col("channels")[0]["fmt"].alias("fmt"),
         F.transform("channels", lambda c: c["gain"]).alias("gains"),
         F.transform("channels", lambda c: c["baseline"].cast("double")).alias("baselines"),
+        *more,
     )
 
 
@@ -101,17 +103,22 @@ def _first_frame(byte_offset: int, fmt: int, n_sig: int) -> int:
     return (byte_offset // 3) * 2 // n_sig
 
 
+def physical_values(digital: np.ndarray, missing: np.ndarray, spec: dict) -> np.ndarray:
+    """Frames (n, n_sig) in physical units, float32 and channel-major; NaN where missing."""
+    n_sig = spec["n_sig"]
+    gains = np.asarray(spec["gains"], dtype=np.float64)[:n_sig]
+    base = np.asarray(spec["baselines"], dtype=np.float64)[:n_sig]
+    x = ((digital - base) / gains).astype(np.float32)
+    x[missing] = np.nan
+    return np.ascontiguousarray(x.T)
+
+
 def _physical(row: dict) -> np.ndarray:
     """Decoded block as float32 (n_sig, n), channel-major."""
     fmt, n_sig = row["fmt"], row["n_sig"]
     if fmt not in SUPPORTED_FORMATS:
         raise UnsupportedFormatError(f"record {row['record']}: unsupported signal format {fmt}")
-    d, missing = _digital(row["content"], fmt, n_sig)
-    gains = np.asarray(row["gains"], dtype=np.float64)[:n_sig]
-    base = np.asarray(row["baselines"], dtype=np.float64)[:n_sig]
-    x = ((d - base) / gains).astype(np.float32)
-    x[missing] = np.nan
-    return np.ascontiguousarray(x.T)
+    return physical_values(*_digital(row["content"], fmt, n_sig), row)
 
 
 def _nested(arrays: list[np.ndarray]) -> pa.Array:
@@ -254,6 +261,83 @@ def missing_sample_share(dat_blocks: DataFrame, headers: DataFrame) -> DataFrame
     )
 
 
+# ---------------------------------------------------------------- windows
+
+# Bytes of a signal file whose windows one task cuts.
+WINDOW_PART_BYTES = 1 << 20
+# Samples per row of the format table that windows are joined to.
+FORMAT_SPAN_SAMPLES = 1 << 22
+
+
+def first_byte(sample, fmt, n_sig):
+    """Where the bytes of a frame begin (for format 212, those of the sample pair that it begins in)."""
+    return F.when(fmt == 16, sample * n_sig * 2).otherwise(F.floor(sample * n_sig / 2) * 3).cast("long")
+
+
+def _cut(windows: pa.Table, blocks: pa.Table, columns: list[str]) -> pa.Table:
+    """``columns`` of the windows of one part of a signal file with their samples ``x``, decoded at once."""
+    rows = windows.to_pylist()
+    if not rows:
+        return windows.select(columns).append_column("x", _nested([]))
+    spec = rows[0]
+    fmt, n_sig = spec["fmt"], spec["n_sig"]
+    lo, hi = min(r["lo"] for r in rows), max(r["hi"] for r in rows)
+    content, held = bytearray(hi - lo), lo
+    for offset, piece in sorted(zip(blocks["byte_offset"].to_pylist(), blocks["content"].to_pylist(), strict=True)):
+        if offset > held:
+            break
+        first, end = max(lo, offset), min(hi, offset + len(piece))
+        if first < end:
+            content[first - lo : end - lo] = piece[first - offset : end - offset]
+            held = max(held, end)
+    if held < hi:
+        raise ValueError(f"record {spec['record']}: windows need the signal up to byte {hi}, but it holds bytes from {lo} to {held}")
+    # An odd sample may begin in the middle of a pair; whole frames follow it.
+    sample = lo // 2 if fmt == 16 else lo // 3 * 2
+    skip = -sample % n_sig if fmt == 212 else 0
+    digital, missing = _digital(bytes(content), fmt, 1)
+    count = (len(digital) - skip) // n_sig
+    shape = lambda a: a[skip : skip + count * n_sig].reshape(count, n_sig)
+    x = physical_values(shape(digital), shape(missing), spec)
+    frame = (sample + skip) // n_sig
+    cut = [x[:, r["start_sample"] - frame : r["end_sample"] - frame] for r in rows]
+    return windows.select(columns).append_column("x", _nested(cut))
+
+
+def cut_signal_windows(
+    windows: DataFrame, dat_blocks: DataFrame, headers: DataFrame, longest: int,
+    carry: tuple[str, ...] = (), part_bytes: int = WINDOW_PART_BYTES,
+) -> DataFrame:
+    """record, start_sample, ``carry`` and the samples ``x`` (one list per channel) of every window.
+
+    ``windows``: record, start_sample, end_sample and ``carry``; ``longest``: the
+    most bytes that a window takes.  Signal files are dealt to parts by byte offset, so
+    each raw byte is shuffled once or, near a part's start, twice; a task decodes
+    its part and cuts the windows that begin in it.  No step gathers a record.
+    """
+    ensure_importable(windows.sparkSession)
+    part_bytes = max(part_bytes, longest)
+    columns = ["record", "start_sample", *carry]
+    schema = StructType([*windows.select(*columns).schema, StructField("x", ArrayType(ArrayType(FloatType())))])
+    # The format table has a row for each span of a record, so that this join
+    # spreads a very long record too.
+    span = F.floor(F.col("start_sample") / F.lit(FORMAT_SPAN_SAMPLES))
+    spans = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.greatest("sig_len", F.lit(0)) / F.lit(FORMAT_SPAN_SAMPLES))))
+    specs = channel_specs(headers, "sig_len").select("*", spans.alias("span")).drop("sig_len")
+    placed = join_small(windows.select(*columns, "end_sample", span.alias("span")), specs, ["record", "span"]).drop("span")
+    fmt, n_sig = F.col("fmt"), F.col("n_sig")
+    supported = F.when(fmt.isin(*SUPPORTED_FORMATS), first_byte(F.col("start_sample"), fmt, n_sig)).otherwise(
+        F.raise_error(F.format_string("record %s: unsupported signal format", "record")).cast("long")
+    )
+    after = F.when(fmt == 16, F.col("end_sample") * n_sig * 2).otherwise(F.ceil(F.col("end_sample") * n_sig / 2) * 3)
+    placed = placed.withColumn("lo", supported).withColumn("hi", after.cast("long")).withColumn("part", F.floor(F.col("lo") / part_bytes))
+    last = F.floor((F.col("byte_offset") + F.length("content") - 1) / part_bytes)
+    first = F.greatest(F.floor((F.col("byte_offset") - longest) / part_bytes), F.lit(0))
+    blocks = dat_blocks.where(F.length("content") > 0).select("record", "byte_offset", "content", F.explode(F.sequence(first, last)).alias("part"))
+    wanted = join_small(blocks, placed.select("record", "part").distinct(), ["record", "part"], "left_semi")
+    return placed.groupBy("record", "part").cogroup(wanted.groupBy("record", "part")).applyInArrow(lambda w, b: _cut(w, b, columns), schema)
+
+
 # ---------------------------------------------------------------- integrity
 
 

@@ -1,12 +1,14 @@
 import random
+import re
 import struct
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from rhythmwin.operators.datasets import select_channels, shape_report, slice_windows
+from rhythmwin.operators.datasets import select_channels, shape_report
 from rhythmwin.sources.inventory import parse_headers
-from rhythmwin.sources.signals import decode_signal_blocks, missing_sample_share, signal_lengths, verify_integrity
+from rhythmwin.sources.signals import cut_signal_windows, decode_signal_blocks, missing_sample_share, signal_lengths, verify_integrity
 
 BLOCKS = "record string, file_name string, byte_offset bigint, content binary"
 
@@ -47,26 +49,56 @@ def test_decode_format_212_and_missing_share(spark):
     assert share == {0: (3, 1), 1: (3, 0)}
 
 
-def test_windows_slice_across_block_edges(spark):
-    n, fs = 1000, 10.0
-    h = headers(spark, [("raw/500.hea", f"500 2 {fs} {n}\n500.dat 16 1/mV 16 0 0 0 0 a\n500.dat 16 1/mV 16 0 0 0 0 b\n")])
-    frames = np.stack([np.arange(n), -np.arange(n)], axis=1).astype("<i2")
-    raw = frames.tobytes()
-    step = 4 * 37  # byte blocks of 37 frames
-    blocks = spark.createDataFrame(
-        [("500", "500.dat", o, raw[o:o + step]) for o in range(0, len(raw), step)]
-        + [("500", "500.dat", 0, raw[:step])],  # a copied block
-        BLOCKS,
-    )
-    block, win = 64, 30
-    decoded = decode_signal_blocks(blocks, h, block=block, ext=win - 1)
-    starts = list(range(0, n - win + 1, 7))
-    windows = spark.createDataFrame([("500", s, s + win) for s in starts], "record string, start_sample bigint, end_sample bigint")
-    got = {r.start_sample: r.x for r in slice_windows(windows, decoded, block).collect()}
-    assert sorted(got) == starts
-    for s, x in got.items():
-        assert x[0] == [float(v) for v in range(s, s + win)]
-        assert x[1] == [-float(v) for v in range(s, s + win)]
+def stored_signal(record, fmt, n_sig, frames, cuts):
+    """A made-up signal file in byte blocks cut anywhere: header row, blocks and digital frames."""
+    rng = np.random.default_rng(int(record))
+    digital = rng.integers(-2000, 2000, (frames, n_sig))
+    flat = digital.ravel().tolist()
+    raw = struct.pack(f"<{len(flat)}h", *flat) if fmt == 16 else fmt212([*flat, 0][: len(flat) + len(flat) % 2])
+    lines = [f"{record}.dat {fmt} 100({c}) 16 0 0 0 0 ch {c}" for c in range(n_sig)]
+    edges = sorted({0, len(raw), *(cuts.randrange(len(raw)) for _ in range(25))})
+    header = (f"raw/{record}.hea", "\n".join([f"{record} {n_sig} 10 {frames}", *lines]))
+    return header, [(record, "x.dat", a, raw[a:b]) for a, b in zip(edges, edges[1:])], digital
+
+
+@pytest.mark.parametrize("part_bytes", [1, 1000, 1 << 20])
+def test_windows_are_cut_across_parts_and_blocks(spark, part_bytes):
+    cuts, texts, blocks, wanted, want = random.Random(part_bytes), [], [], [], {}
+    for record, fmt, n_sig in [("500", 16, 2), ("501", 212, 2), ("502", 212, 3), ("503", 212, 1), ("504", 16, 3)]:
+        header, own, digital = stored_signal(record, fmt, n_sig, 1001, cuts)
+        texts.append(header)
+        blocks += own + own[:3]  # copied blocks
+        for start in [*range(0, 960, 7), 1001 - 41]:
+            wanted.append((record, start, start + 41, f"w{start}"))
+            want[record, start] = (f"w{start}", (digital[start : start + 41] - np.arange(n_sig)).T / 100)
+    texts.append(("raw/505.hea", "505 1 10 100\n505.dat 16 100 16 0 0 0 0 no windows"))
+    windows = spark.createDataFrame(wanted, "record string, start_sample long, end_sample long, tag string")
+    found = cut_signal_windows(windows, spark.createDataFrame(blocks, BLOCKS), headers(spark, texts), 41 * 6 + 6, ("tag",), part_bytes).collect()
+    assert len(found) == len(want)
+    for r in found:
+        tag, x = want[r.record, r.start_sample]
+        assert r.tag == tag and np.allclose(r.x, x, atol=1e-5)
+
+
+def test_windows_beyond_the_signal_fail(spark):
+    header, blocks, _ = stored_signal("500", 16, 1, 100, random.Random(1))
+    windows = spark.createDataFrame([("500", 80, 101)], "record string, start_sample long, end_sample long")
+    with pytest.raises(Exception, match="windows need the signal up to byte 202"):
+        cut_signal_windows(windows, spark.createDataFrame(blocks, BLOCKS), headers(spark, [header]), 50).collect()
+
+
+def test_cutting_windows_never_gathers_a_record(spark):
+    """Without broadcasts, raw bytes are shuffled by part of a file, and no decoded samples are."""
+    header, blocks, _ = stored_signal("500", 16, 1, 100, random.Random(1))
+    windows = spark.createDataFrame([("500", 0, 20)], "record string, start_sample long, end_sample long")
+    h, b = headers(spark, [header]), spark.createDataFrame(blocks, BLOCKS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rhythmwin.session.fits_broadcast", lambda *_: False)
+        plan = cut_signal_windows(windows, b, h, 50)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan)}
+    assert keys == {"record, span", "record, part"} and "Broadcast" not in plan
 
 
 def test_channel_choice_and_shape_report(spark):
@@ -81,8 +113,6 @@ def test_channel_choice_and_shape_report(spark):
     rep = shape_report(df).first()
     assert (rep.chunks, rep.windows) == (2, 3)
     assert [(s.t, s.c) for s in rep.shapes] == [(2, 1), (2, 2), (3, 1)]
-    import pytest
-
     with pytest.raises(ValueError):
         select_channels("x", "ecg3")
 

@@ -1,10 +1,12 @@
 import os
+import random
 import shutil
 
 import pyarrow.parquet as pq
 
 from rhythmwin.plans import jobs
 from rhythmwin.sources.archive import RAW_TABLES
+from rhythmwin.sources.stages import StageStore
 
 
 def copy_archive(src: str, dst: str) -> None:
@@ -51,3 +53,26 @@ def test_a_new_rules_version_makes_stored_stages_stale(spark, data_dir, scratch,
     monkeypatch.setattr(jobs, "STAGE_RULES_VERSION", jobs.STAGE_RULES_VERSION + 1)
     jobs.index_of(spark, root).count()
     assert os.path.getmtime(stage) != stamp
+
+
+def test_ordered_tables_are_sorted_over_all_files(spark, scratch):
+    """Made-up rows with nulls, ties and several files per table."""
+    rng = random.Random(4)
+    rows = [(rng.choice(["train", "val", None]), f"s{rng.randrange(9)}", rng.randrange(10_000)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "split string, subject_id string, start_sample long").repartition(5)
+    store = StageStore(spark, scratch + "/ordered")
+    order = ("split", "subject_id", "start_sample")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store.write_ordered("segments", df.limit(10), order)
+    files = store.write_ordered("segments", df, order).orderBy("file_no").collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    as_key = lambda r: tuple((x is not None, x) for x in r)
+    stored = [tuple(r) for r in store.read("segments").select("*", "_metadata.file_path").orderBy("file_path", *order).collect()]
+    by_file = {}
+    for *row, path in stored:
+        by_file.setdefault(path, []).append(tuple(row))
+    parts = [by_file[p] for p in sorted(by_file)]
+    assert [r for p in parts for r in p] == sorted(rows, key=as_key) and len(files) == len(parts) > 1
+    assert [(f.table_name, f.file_no, f.rows, f.first_key, f.last_key) for f in files] == [
+        ("segments", i, len(p), list(p[0][:2]), list(p[-1][:2])) for i, p in enumerate(parts)
+    ]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rhythmwin.plans import jobs
 from rhythmwin.sources import tensors as TEN
 
 DS = "chunk string, offset bigint, record string, split string, start_sample bigint, label_id bigint, x array<array<float>>"
@@ -89,6 +90,24 @@ def test_npz_import_resumes_to_the_same_result(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/resumed/{complete}")) == before
 
 
+def test_short_archive_fails_and_names_it(spark, scratch):
+    ds = dataset(spark)
+    TEN.export_chunks(ds, scratch + "/short").collect()
+    np.save(scratch + "/short/chunk_00001_x.npy", np.load(scratch + "/short/chunk_00001_x.npy")[:-1])
+    np.save(scratch + "/short/chunk_00001_y.npy", np.load(scratch + "/short/chunk_00001_y.npy")[:-1])
+    with pytest.raises(Exception, match="archive chunk_00001 holds"):
+        TEN.import_chunks(spark, scratch + "/short", TEN.archive_manifest(ds), scratch + "/short_rows").collect()
+
+
+def test_second_import_job_converts_nothing(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = jobs.import_tensor_chunks(spark, root)
+    again = jobs.import_tensor_chunks(spark, root)
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    stored = jobs.dataset_of(spark, root).read().select(*again.columns)
+    assert again.count() == stored.count() and again.exceptAll(stored).isEmpty()
+
+
 def test_archive_without_y_or_no_archive_fails(spark, scratch):
     os.makedirs(scratch + "/bad")
     np.savez(scratch + "/bad/chunk_00001.npz", x=np.zeros((2, 3, 1), np.float32))
