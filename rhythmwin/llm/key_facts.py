@@ -48,12 +48,13 @@ def with_key_facts(
     schema: str,
     fact: Callable[[list[np.ndarray]], np.ndarray] = frequency_class,
     chunk: Column | None = None,
-    digits: str = "<u4",
+    digits: str | np.dtype = "<u4",
 ) -> DataFrame:
     """Apply ``use`` to chunks of ``docs`` (doc_id, text, ...) with a fact about each key.
 
     size: bytes of all texts.  keys: the 64-bit keys of a chunk, and anything
-    else that ``use`` needs again.  fact: gets the keys of a range from each chunk
+    else that ``use`` needs again; keys may have further fields, which are sent
+    as they are if ``digits`` has them too.  fact: gets the keys of a range from each chunk
     in turn; returns a byte for each key, in the same order.  chunk: a number for
     each row, by default dealt at random.  digits:
     with four bytes, two keys that agree in their leading bits count as one,
@@ -66,14 +67,22 @@ def with_key_facts(
 
     def ranges(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys' places in the order of their ranges, and where each range ends."""
+        found = found["key"] if found.dtype.names else found
         own = (found >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(found), np.int64)
         return np.argsort(own, kind="stable"), np.cumsum(np.bincount(own, minlength=1 << bits))
 
     def send(rows: pd.DataFrame) -> pd.DataFrame:
         found, _ = keys(sorted_texts(rows))
         order, ends = ranges(found)
-        packed = found[order] if width == 8 else found[order] << np.uint64(bits) >> np.uint64(32)
-        parts = [p.tobytes() for p in np.split(packed.astype(digits), ends[:-1])]
+        found = found[order]
+        if found.dtype.names:
+            packed = np.empty(len(found), digits)
+            for name in found.dtype.names:
+                packed[name] = found[name]
+            packed["key"] = found["key"] << np.uint64(bits) >> np.uint64(32)
+        else:
+            packed = (found if width == 8 else found << np.uint64(bits) >> np.uint64(32)).astype(digits)
+        parts = [p.tobytes() for p in np.split(packed, ends[:-1])]
         return pd.DataFrame({"chunk": int(rows["chunk"].iloc[0]), "part": np.arange(1 << bits), "keys": parts})
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:

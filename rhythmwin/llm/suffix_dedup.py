@@ -1,13 +1,16 @@
 """Remove long repeated substrings by suffix arrays.
 
-A first pass finds where repeats can be at all: every string of ``length`` bytes
-has a least hash of the shorter strings in it, and two equal strings have the
-same one, so only places whose least hash occurs in several documents matter.
-
-The documents concerned are cut into shards in the order of doc_id.  Each shard
-sorts the suffixes of those places by Larsson and Sadakane's refinement: sorted
-by their first bytes, groups that are still equal are sorted again by the rank
-of what follows, at twice the depth each time.  Kasai's rule gives the common
+Documents are cut into shards in the order of doc_id.  A first pass settles most
+strings in bulk.  Every string of ``length`` bytes has a least hash of the shorter
+strings in it, which neighbouring strings mostly share.  So each text falls into
+runs of strings with one least hash.  A run that an earlier document has just so
+is repeated as a whole, and a run whose least hash no other document has is not
+repeated at all.  What is left are runs that agree in a part only, mostly where
+passages begin and end.
+
+For those, each shard sorts the suffixes by Larsson and Sadakane's refinement:
+sorted by their first bytes, groups that are still equal are sorted again by the
+rank of what follows, at twice the depth each time.  Kasai's rule gives the common
 prefixes of neighbours, and so the strings that a shard has.  Shards are merged
 through sorted digests of these strings, in which each shard's are found by
 binary search: what an earlier shard or an earlier document has is removed.
@@ -19,11 +22,11 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rhythmwin.llm.common import stored
-from rhythmwin.llm.key_facts import CHUNK_BYTES, text_bytes, with_key_facts
+from rhythmwin.llm.common import stored, with_running_total
+from rhythmwin.llm.key_facts import CHUNK_BYTES, with_key_facts
 from rhythmwin.session import ensure_importable
 
 #: Bytes of a repeated string, and of the strings within it whose hashes are compared.
@@ -54,6 +57,15 @@ def digests(words: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def digests_at(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """:func:`digests` of some places only."""
+    out = np.full(len(places), length, np.uint64)
+    for at in [*range(0, length - 8, 8), length - 8]:
+        out = (out ^ words[places + at]) * MIX
+        out ^= out >> np.uint64(31)
+    return out
+
+
 def raw_texts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and where each text ends."""
     texts = [(t or "").encode() for t in rows["text"]]
@@ -67,24 +79,76 @@ def fitting(ends: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
-def least_hashes(rows: pd.DataFrame) -> tuple[np.ndarray, tuple]:
-    """The different least hashes of each text, and for each string which of them it has."""
+def owners(rows: pd.DataFrame) -> np.ndarray:
+    """A number for each row that rises with doc_id; rows of one doc_id share it."""
+    return rows["doc_id"].rank(method="dense").to_numpy(np.int64)
+
+
+def runs(rows: pd.DataFrame) -> tuple[np.ndarray, dict]:
+    """The different runs of strings in a shard, and where they lie.
+
+    A run's digest is made of its first and last string and its length, which
+    fix all bytes between as long as the two overlap.
+    """
     raw, ends = raw_texts(rows)
-    least = digests(words_at(raw), PART)
+    words = words_at(raw)
+    least = digests(words, PART)
     for by in (1, 2, 4, 8, LENGTH - PART + 1 - 16):  # the least of 2, 4, 8, 16 and at last all parts
         least = np.minimum(least, shifted(least, by))
     start = fitting(ends, LENGTH)
-    found, owner = least[start], np.searchsorted(ends, start, side="right")
-    fresh = np.ones(len(start), bool)
-    fresh[1:] = (np.diff(found) != 0) | (np.diff(owner) != 0)
-    run = np.cumsum(fresh) - 1
-    found, owner = found[fresh], owner[fresh]
-    order = np.lexsort((found, owner))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(found[order]) != 0) | (np.diff(owner[order]) != 0)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
-    return found[order][new], (start, place[run], ends)
+    row = np.searchsorted(ends, start, side="right")
+    fresh = np.append(True, (np.diff(least[start]) != 0) | (np.diff(row) != 0))[: len(start)]
+    first = np.flatnonzero(fresh)
+    size = np.diff(np.append(first, len(start)))
+    if size.max(initial=0) > LENGTH:  # only in periodic text
+        fresh |= (np.arange(len(start)) - np.repeat(first, size)) % LENGTH == 0
+        first = np.flatnonzero(fresh)
+        size = np.diff(np.append(first, len(start)))
+    first, row = start[first], row[first]
+    key = least[first]
+    digest = (digests_at(words, first, LENGTH) ^ size.astype(np.uint64)) * MIX ^ digests_at(words, first + size - 1, LENGTH)
+    owner = owners(rows)[row]
+
+    order = np.lexsort((owner, digest, key))
+    key_, digest_, owner_ = key[order], digest[order], owner[order]
+    new_key = np.append(True, np.diff(key_) != 0)[: len(order)]
+    new = new_key | np.append(True, np.diff(digest_) != 0)[: len(order)]
+    at = np.cumsum(new) - 1
+    # Whether an earlier document of the shard has the run, and whether several have its key in different runs.
+    earlier = owner_ > owner_[new][at]
+    group = np.cumsum(new_key) - 1
+    heads = np.flatnonzero(new_key)
+    if len(heads):
+        several = (np.maximum.reduceat(owner_, heads) > np.minimum.reduceat(owner_, heads)) & (np.add.reduceat(new.astype(np.int64), heads) > 1)
+    else:
+        several = np.empty(0, bool)
+    found = np.empty(int(new.sum()), [("key", "u8"), ("run", "u8")])
+    found["key"], found["run"] = key_[new], digest_[new]
+    return found, {"first": first[order], "size": size[order], "run": at, "earlier": earlier, "mixed": several[group], "ends": ends, "raw": raw}
+
+
+#: What shards send of a run: digits of its least hash, and its digest.
+RUN = np.dtype([("key", "<u4"), ("run", "<u8")])
+KNOWN, MIXED = 1, 2
+
+
+def compare_runs(shards: list[np.ndarray]) -> np.ndarray:
+    """For each shard's runs in turn: KNOWN if an earlier shard has the run, MIXED if another shard has its key and runs with it differ."""
+    size = [len(x) for x in shards]
+    found = np.concatenate([np.empty(0, RUN), *shards])
+    shard = np.repeat(np.arange(len(shards)), size)
+    order = np.lexsort((shard, found["run"], found["key"]))
+    found, shard = found[order], shard[order]
+    new_key = np.append(True, np.diff(found["key"]) != 0)[: len(order)]
+    new = new_key | np.append(True, np.diff(found["run"]) != 0)[: len(order)]
+    facts = np.where(new, 0, KNOWN).astype(np.uint8)
+    heads = np.flatnonzero(new_key)
+    if len(heads):
+        mixed = (np.maximum.reduceat(shard, heads) > np.minimum.reduceat(shard, heads)) & (np.add.reduceat(new.astype(np.int64), heads) > 1)
+        facts |= np.where(mixed, MIXED, 0).astype(np.uint8)[np.cumsum(new_key) - 1]
+    out = np.empty(len(order), np.uint8)
+    out[order] = facts
+    return out
 
 
 def as_spans(places: np.ndarray) -> np.ndarray:
@@ -98,18 +162,38 @@ def places_of(spans: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(spans[:, 0] - np.cumsum(size) + size, size)
 
 
-def possible_repeats(rows: pd.DataFrame, keys: np.ndarray, where: tuple, classes: np.ndarray) -> pd.DataFrame:
-    """Each document with the spans in which repeated strings may begin, or, without any, its result."""
-    start, key, ends = where
-    start = start[classes[key] > 1]
-    cut = np.searchsorted(start, ends)
+def covered(begins: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` bytes lie in a string that begins at one of the places."""
+    ends = np.bincount(begins + LENGTH, minlength=size + LENGTH + 1)
+    return np.cumsum(np.bincount(begins, minlength=size + LENGTH + 1) - ends)[:size] > 0
+
+
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>"
+
+
+def result(doc_id: int, text: np.ndarray, gone: np.ndarray) -> tuple:
+    """A document without the bytes that are ``gone``, in the columns of RESULT."""
+    kept, spans = text[~gone].tobytes(), as_spans(np.flatnonzero(gone))
+    return doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), spans.ravel().tolist()
+
+
+def settle(rows: pd.DataFrame, found: np.ndarray, where: dict, facts: np.ndarray) -> pd.DataFrame:
+    """Each document's result, or, if some of its strings must still be compared, its text with the places of these and of repeated ones."""
+    facts = facts[where["run"]]
+    known = (facts & KNOWN > 0) | where["earlier"]
+    open_ = ~known & ((facts & MIXED > 0) | where["mixed"])
+    ends, raw = where["ends"], where["raw"]
+    spans = np.stack([where["first"], where["first"] + where["size"]], 1)
+    places = [np.sort(places_of(spans[some])) for some in (known, open_)]
+    sure, rest = (np.split(p, np.searchsorted(p, ends)[:-1]) for p in places)
     out = []
-    for doc, text, end, size, some in zip(rows["doc_id"], rows["text"], ends, np.diff(ends, prepend=0), np.split(start, cut[:-1]), strict=True):
+    for doc, text, end, size, known, some in zip(rows["doc_id"], rows["text"], ends, np.diff(ends, prepend=0), sure, rest, strict=True):
+        base = end - size
         if len(some):
-            out.append((doc, text, as_spans(some - (end - size)).tobytes(), size, None))
+            out.append((doc, *[None] * 5, text, as_spans(known - base).tobytes(), as_spans(some - base).tobytes()))
         else:
-            out.append((doc, None, None, size, hashlib.sha256((text or "").encode()).hexdigest()))
-    return pd.DataFrame(out, columns=["doc_id", "text", "spans", "n_bytes", "kept_sha256"])
+            out.append((*result(doc, raw[base:end], covered(known - base, size)), None, None, None))
+    return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans", "text", "known", "open"])
 
 
 def suffix_array(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
@@ -172,7 +256,7 @@ def shard_strings(rows: pd.DataFrame) -> tuple[np.ndarray, tuple]:
     """Digests of the different strings of a shard, with their places and the number of each place's string."""
     raw, ends = raw_texts(rows)
     base = ends - np.diff(ends, prepend=0)
-    starts = np.concatenate([places_of(np.frombuffer(s, np.int64).reshape(-1, 2)) + b for s, b in zip(rows["spans"], base, strict=True)])
+    starts, known = (np.concatenate([places_of(np.frombuffer(s, np.int64).reshape(-1, 2)) + b for s, b in zip(rows[c], base, strict=True)]) for c in ("open", "known"))
     # Refinements look up what follows a start, so those places are sorted too.
     needed = np.zeros(len(raw), bool)
     for by in range(0, LENGTH, 8) if len(starts) else ():
@@ -186,7 +270,7 @@ def shard_strings(rows: pd.DataFrame) -> tuple[np.ndarray, tuple]:
     own = begins[order]
     order, group = order[own], group[own]
     new = np.append(True, np.diff(group) != 0)[: len(order)]
-    return digests(words, LENGTH)[order[new]], (order, np.cumsum(new) - 1, raw, ends)
+    return digests(words, LENGTH)[order[new]], (order, np.cumsum(new) - 1, raw, ends, known)
 
 
 def earlier_shard_has(shards: list[np.ndarray]) -> np.ndarray:
@@ -216,49 +300,47 @@ def earlier_shard_has(shards: list[np.ndarray]) -> np.ndarray:
 
 def without_repeats(rows: pd.DataFrame, keys: np.ndarray, where: tuple, earlier: np.ndarray) -> pd.DataFrame:
     """The documents of a shard without the strings that an earlier document has."""
-    order, string, raw, ends = where
-    number = rows["doc_id"].rank(method="dense").to_numpy(np.int64)
-    owner = number[np.searchsorted(ends, order, side="right")]
+    order, string, raw, ends, known = where
+    owner = owners(rows)[np.searchsorted(ends, order, side="right")]
     first = np.full(len(keys), len(rows) + 1)
     np.minimum.at(first, string, owner)
-    begins = order[(earlier[string] > 0) | (owner > first[string])]
-    cover = np.bincount(begins, minlength=len(raw) + LENGTH + 1) - np.bincount(begins + LENGTH, minlength=len(raw) + LENGTH + 1)
-    gone = np.cumsum(cover)[: len(raw)] > 0
-    out = []
-    for doc, end, size in zip(rows["doc_id"], ends, np.diff(ends, prepend=0), strict=True):
-        mask = gone[end - size : end]
-        kept = raw[end - size : end][~mask].tobytes()
-        spans = as_spans(np.flatnonzero(mask))
-        out.append((doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), spans.ravel().tolist()))
+    gone = covered(np.append(known, order[(earlier[string] > 0) | (owner > first[string])]), len(raw))
+    out = [result(doc, raw[end - size : end], gone[end - size : end]) for doc, end, size in zip(rows["doc_id"], ends, np.diff(ends, prepend=0), strict=True)]
     return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
 
+def shards(docs: DataFrame) -> tuple[int, Column]:
+    """Bytes of all texts of ``docs``, and the shard of a row: an even share of them in the order of doc_id."""
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
+    before = with_running_total(sizes, [F.col("doc_id")], "size", "before")
+    number = F.floor(F.col("before") / CHUNK_BYTES).alias("shard")
+    found = before.groupBy(number).agg(F.min("doc_id").alias("first"), F.sum("size").alias("size")).orderBy("first").toPandas()
+    edges = found["first"].to_numpy(np.int64)[1:]
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, ids.to_numpy(np.int64), side="right").astype(np.int32))
+
+    return int(found["size"].sum()), shard("doc_id")
+
+
 def repeated_substrings(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text) what repeats of earlier documents take away.
 
     Removed is every byte of a string of 50 bytes (UTF-8) that also begins in a
     document with a smaller doc_id.  Returns doc_id, n_bytes, n_removed, n_spans
     (runs of removed bytes), kept_sha256 (of the rest) and spans (begin and end
-    of each run, in turn).  Null texts are empty; rows with the same doc_id do not
-    count as earlier than each other; a null doc_id comes before all others.
+    of each run, in turn).  Null texts are empty; a very long text is compared
+    whole, in one task; rows with the same doc_id do not count as earlier than
+    each other; a null doc_id comes before all others.
     """
     ensure_importable(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, text string, spans binary, n_bytes long, kept_sha256 string"
-    found = stored(with_key_facts(docs, text_bytes(docs), least_hashes, possible_repeats, schema))
-    some = found.where("spans is not null").select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text", "spans")
-    size = text_bytes(some)
-    shards = int(size // CHUNK_BYTES) + 1
-    edges = np.unique(some.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards)) if shards > 1 else np.empty(0)
-
-    @F.pandas_udf("int")
-    def shard(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(edges, ids.to_numpy(np.float64), side="right").astype(np.int32))
-
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>"
-    cut = with_key_facts(some, size, shard_strings, without_repeats, schema, earlier_shard_has, shard("doc_id"), "<u8")
-    zero = F.lit(0).cast("long")
-    whole = found.where("spans is null").select(
-        "doc_id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), "kept_sha256", F.array().cast("array<long>").alias("spans")
-    )
-    return whole.union(cut.withColumn("doc_id", F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id"))))
+    least = F.lit(-(1 << 63))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), least).alias("doc_id"), "text")
+    size, shard = shards(docs)
+    found = stored(with_key_facts(docs, size, runs, settle, RESULT + ", text string, known binary, open binary", compare_runs, shard, RUN))
+    open_ = found.where("open is not null").select("doc_id", "text", "known", "open")
+    size, shard = shards(open_)
+    cut = with_key_facts(open_, size, shard_strings, without_repeats, RESULT, earlier_shard_has, shard, "<u8")
+    done = found.where("open is null").drop("text", "known", "open")
+    return done.union(cut).withColumn("doc_id", F.when(F.col("doc_id") > least, F.col("doc_id")))
