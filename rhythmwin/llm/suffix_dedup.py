@@ -72,18 +72,20 @@ def raw_texts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
 
 
-def fitting(ends: np.ndarray, length: int) -> np.ndarray:
-    """Places from which a whole string lies within its text."""
-    size = np.diff(ends, prepend=0)
-    inside = np.arange(ends[-1]) < np.repeat(np.maximum(ends - length + 1, ends - size), size)
-    return np.flatnonzero(inside)
-
-
 def owners(rows: pd.DataFrame) -> np.ndarray:
     """A number for each row that rises with doc_id; rows of one doc_id share it."""
     return rows["doc_id"].rank(method="dense").to_numpy(np.int64)
 
 
+def grouped(keys: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """An order in which equal keys (of 32 bits) lie together, and in them equal digests, each as they came.
+
+    Only the upper half of a digest is sorted by.  Two that agree in it may mix;
+    then a run looks new once more and its strings are compared one by one.
+    """
+    return np.argsort(keys.astype(np.uint64) << np.uint64(32) | digests >> np.uint64(32), kind="stable")
+
+
 def runs(rows: pd.DataFrame) -> tuple[np.ndarray, dict]:
     """The different runs of strings in a shard, and where they lie.
 
@@ -95,8 +97,9 @@ def runs(rows: pd.DataFrame) -> tuple[np.ndarray, dict]:
     least = digests(words, PART)
     for by in (1, 2, 4, 8, LENGTH - PART + 1 - 16):  # the least of 2, 4, 8, 16 and at last all parts
         least = np.minimum(least, shifted(least, by))
-    start = fitting(ends, LENGTH)
-    row = np.searchsorted(ends, start, side="right")
+    text = np.diff(ends, prepend=0)
+    strings = np.maximum(text - LENGTH + 1, 0)
+    start, row = places_of(np.stack([ends - text, ends - text + strings], 1)), np.repeat(np.arange(len(ends)), strings)
     fresh = np.append(True, (np.diff(least[start]) != 0) | (np.diff(row) != 0))[: len(start)]
     first = np.flatnonzero(fresh)
     size = np.diff(np.append(first, len(start)))
@@ -105,13 +108,14 @@ def runs(rows: pd.DataFrame) -> tuple[np.ndarray, dict]:
         first = np.flatnonzero(fresh)
         size = np.diff(np.append(first, len(start)))
     first, row = start[first], row[first]
-    key = least[first]
+    key = least[first] * MIX  # least hashes are small numbers; this deals them evenly to ranges
     digest = (digests_at(words, first, LENGTH) ^ size.astype(np.uint64)) * MIX ^ digests_at(words, first + size - 1, LENGTH)
     owner = owners(rows)[row]
 
-    order = np.lexsort((owner, digest, key))
+    # Keys count as equal by their upper half.
+    order = grouped(key >> np.uint64(32), digest)
     key_, digest_, owner_ = key[order], digest[order], owner[order]
-    new_key = np.append(True, np.diff(key_) != 0)[: len(order)]
+    new_key = np.append(True, np.diff(key_ >> np.uint64(32)) != 0)[: len(order)]
     new = new_key | np.append(True, np.diff(digest_) != 0)[: len(order)]
     at = np.cumsum(new) - 1
     # Whether an earlier document of the shard has the run, and whether several have its key in different runs.
@@ -137,7 +141,7 @@ def compare_runs(shards: list[np.ndarray]) -> np.ndarray:
     size = [len(x) for x in shards]
     found = np.concatenate([np.empty(0, RUN), *shards])
     shard = np.repeat(np.arange(len(shards)), size)
-    order = np.lexsort((shard, found["run"], found["key"]))
+    order = grouped(found["key"], found["run"])
     found, shard = found[order], shard[order]
     new_key = np.append(True, np.diff(found["key"]) != 0)[: len(order)]
     new = new_key | np.append(True, np.diff(found["run"]) != 0)[: len(order)]
@@ -253,24 +257,30 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, most: int) -> np.ndarr
 
 
 def shard_strings(rows: pd.DataFrame) -> tuple[np.ndarray, tuple]:
-    """Digests of the different strings of a shard, with their places and the number of each place's string."""
+    """Digests of the different strings of a shard that are still open, with their places and the number of each place's string."""
     raw, ends = raw_texts(rows)
     base = ends - np.diff(ends, prepend=0)
-    starts, known = (np.concatenate([places_of(np.frombuffer(s, np.int64).reshape(-1, 2)) + b for s, b in zip(rows[c], base, strict=True)]) for c in ("open", "known"))
+    spans, known = (np.concatenate([np.frombuffer(s, np.int64).reshape(-1, 2) + b for s, b in zip(rows[c], base, strict=True)]) for c in ("open", "known"))
+    # Only the bytes of open strings are sorted: they are put in a row, each span followed by the rest of its last string.
+    size = np.diff(spans)[:, 0]
+    place = places_of(spans + [0, LENGTH - 1])
+    first = np.cumsum(size + LENGTH - 1) - size - LENGTH + 1
+    starts = places_of(np.stack([first, first + size], 1))
+    part = raw[place]
     # Refinements look up what follows a start, so those places are sorted too.
-    needed = np.zeros(len(raw), bool)
+    needed = np.zeros(len(part), bool)
     for by in range(0, LENGTH, 8) if len(starts) else ():
-        needed[np.minimum(starts + by, len(raw) - 1)] = True
-    words = words_at(raw)
+        needed[np.minimum(starts + by, len(part) - 1)] = True
+    words = words_at(part)
     order = suffix_array(words, np.flatnonzero(needed), LENGTH)
     length = common_prefixes(words, order, LENGTH + 8)
-    begins = np.zeros(len(raw), bool)
+    begins = np.zeros(len(part), bool)
     begins[starts] = True
     group = np.cumsum(length < LENGTH)
     own = begins[order]
     order, group = order[own], group[own]
     new = np.append(True, np.diff(group) != 0)[: len(order)]
-    return digests(words, LENGTH)[order[new]], (order, np.cumsum(new) - 1, raw, ends, known)
+    return digests_at(words, order[new], LENGTH), (place[order], np.cumsum(new) - 1, raw, ends, places_of(known))
 
 
 def earlier_shard_has(shards: list[np.ndarray]) -> np.ndarray:
