@@ -67,8 +67,8 @@ def mix_sources(
 
     docs: doc_id, text, source.  Returns one row per input row: doc_id, source,
     key, size (words), source_size, target (of its source), taken (words the mix
-    takes, repeats counted), epochs (whole passes) and partial (words of a last
-    partial pass).  A null source is a source; null, empty and blank texts
+    takes, repeats counted), epochs (whole passes), partial (words of a last
+    partial pass) and left (words that this pass still lacks when the row's turn comes).  A null source is a source; null, empty and blank texts
     have size 0 and are never taken.  Repeated rows count each.
     """
     rows = stored(
@@ -84,9 +84,10 @@ def mix_sources(
     return (
         join_small(totals, targets, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("epochs", epochs)
-        .withColumn("partial", F.greatest(F.lit(0), F.least(F.col("size"), left)).cast("long"))
+        .withColumn("left", left)
+        .withColumn("partial", F.greatest(F.lit(0), F.least("size", "left")).cast("long"))
         .withColumn("taken", F.col("epochs") * F.col("size") + F.col("partial"))
-        .select("doc_id", "source", "key", "size", "source_size", "target", "taken", "epochs", "partial")
+        .select("doc_id", "source", "key", "size", "source_size", "target", "taken", "epochs", "partial", "left")
     )
 
 
@@ -96,28 +97,30 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     Each source's budget cuts its ordering at one key: documents before it join
     the last pass, the one at the cut with its first words only (joined by
     blanks), later ones not.  So the texts are scanned in place and only the
-    table of cuts, one row per source, is sent to them.  Keeps the columns of
-    ``docs``.
+    table of cuts, one row per source, is sent to them.  Repeated rows share a key;
+    those at a cut are numbered and take what is left one after the other.  Keeps
+    the columns of ``docs``.
     """
-    cut = F.struct("key", F.coalesce(F.col("partial"), F.lit(0)).alias("words"))
+    cut = F.struct("key", "left")
     cuts = stored(
         mix_sources(docs, seed=seed, **settings)
         .groupBy(F.col("source").alias("_source"))
         .agg(F.max("epochs").alias("_epochs"), F.max(F.when(F.col("partial") > 0, cut)).alias("_cut"))
     )
-    key, words = random_key(seed), F.split(F.ltrim(F.regexp_replace("text", f"[{WHITESPACE}]+", " ")), " ")
-    last_pass = (
-        F.when(key < F.col("_cut.key"), F.array(F.lit(-1).cast("long")))
-        .when(key == F.col("_cut.key"), F.array("_cut.words"))
-        .otherwise(F.array().cast("array<long>"))
-    )
-    passes = F.concat(F.array_repeat(F.lit(-1).cast("long"), F.col("_epochs").cast("int")), last_pass)
-    taken = (
-        join_small(docs, cuts, F.col("source").eqNullSafe(F.col("_source")))
-        .where(word_count(F.col("text")) > 0)
-        .withColumn("_words", F.explode(passes))
-    )
-    text = F.when(F.col("_words") < 0, F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), " ")
+    key, size, whole = random_key(seed), word_count(F.col("text")), F.lit(-1).cast("long")
+    placed = join_small(docs, cuts, F.col("source").eqNullSafe(F.col("_source"))).where(size > 0)
+    at_cut = F.coalesce(key == F.col("_cut.key"), F.lit(False))
+    last = placed.where(at_cut).select("*", F.monotonically_increasing_id().alias("_row"), size.alias("_size"))
+    last = with_running_total(stored(last), [F.col("_source").asc_nulls_last(), F.col("_row")], "_size", "_before")
+    # Totals run over all sources; each counts from its first row at the cut.
+    first = last.groupBy(F.col("_source").alias("_own")).agg(F.min("_before").alias("_first"))
+    last = join_small(last, first, F.col("_source").eqNullSafe(F.col("_own")))
+    words = F.least("_size", F.col("_cut.left") - F.col("_before") + F.col("_first"))
+    none = F.array().cast("array<long>")
+    taken = placed.where(~at_cut).withColumn("_last", F.when(key < F.col("_cut.key"), F.array(whole)).otherwise(none)).unionByName(
+        last.withColumn("_last", F.when(words > 0, F.array(words)).otherwise(none)).drop("_row", "_size", "_before", "_own", "_first")
     )
+    taken = taken.withColumn("_words", F.explode(F.concat(F.array_repeat(whole, F.col("_epochs").cast("int")), "_last")))
+    split = F.split(F.ltrim(F.regexp_replace("text", f"[{WHITESPACE}]+", " ")), " ")
+    text = F.when(F.col("_words") < 0, F.col("text")).otherwise(F.array_join(F.slice(split, F.lit(1), F.col("_words").cast("int")), " "))
     return taken.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])

@@ -177,3 +177,15 @@ def test_equal_digests_are_told_apart_by_text():
     array = digest_array([("org/", True), ("com/", False)])
     array["digest"] = array["digest"][0] = digest_array([("net/", True)])["digest"][0]
     assert probe(array, [b"net/", b"other/"]).tolist() == [-1, -1]
+
+
+def test_repeated_rows_at_the_cut_share_what_is_left(spark):
+    rows = [(7, "one two three four five six seven", s) for s in ("a", "b", None) for _ in range(9)] + [(i, "x y", "b") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.source: 0 for r in docs.collect()}
+    for r in mix_sources(docs).collect():
+        taken[r.source] += r.taken
+    words = dict.fromkeys(taken, 0)
+    for r in mixed_documents(docs).collect():
+        words[r.source] += len(r.text.split())
+    assert words == taken and all(words.values())
