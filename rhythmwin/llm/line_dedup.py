@@ -55,7 +55,8 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     """``doc_id``, the remaining ``text`` and ``removed_lines`` for every row of ``docs``.
 
     Lines end at LF.  Documents come in the order of doc_id, so a later
-    occurrence is one in a larger doc_id or further down in the same document.
+    occurrence is one in a larger doc_id or further down in the same document; one
+    that shares lines with the first does not count, so of six equal lines three stay.
     Texts with fewer lines than a window, null texts and rows without doc_id are
     left as they are.  Rows that share a doc_id count as one document.
     """
@@ -64,7 +65,7 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     repeated = (
         windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place()).alias("first")).where("n > 1").drop("n")
     )
-    later = windows.join(repeated, ["h1", "h2"]).where(place() > F.col("first"))
+    later = windows.join(repeated, ["h1", "h2"]).where(place() >= F.col("first") + lines)
     covered = later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_starts"))
 
     @F.pandas_udf("text string, removed int")

@@ -61,15 +61,15 @@ def test_copy_with_a_repeated_id_goes_alone(spark):
 
 
 def brute_lines(data, n):
-    seen, out = set(), {}
+    seen, out = {}, {}
     for i, t, *_ in sorted(data):
         lines = (t or "").split("\n")
         gone = set()
         for k in range(len(lines) - n + 1):
             window = tuple(lines[k : k + n])
-            if window in seen:
+            first = seen.setdefault(window, (i, k))
+            if first[0] != i or k >= first[1] + n:
                 gone |= set(range(k, k + n))
-            seen.add(window)
         out[i] = t if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     return out
 
@@ -80,7 +80,7 @@ def test_repeated_lines_match_brute_force(spark):
     data = rows(texts)
     docs = spark.createDataFrame(data, DOCS)
     out = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
-    assert out == brute_lines(data, 3)
+    assert out == brute_lines(data, 3) and out[6] == "z\nz\nz"
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
