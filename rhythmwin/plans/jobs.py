@@ -23,6 +23,7 @@ from rhythmwin.operators import beats as BT
 from rhythmwin.operators import channel_stats as CS
 from rhythmwin.operators import datasets as DS
 from rhythmwin.operators import evaluation as E
+from rhythmwin.operators import resample as RS
 from rhythmwin.operators import runlogs as R
 from rhythmwin.operators import segments as S
 from rhythmwin.operators import splits as SP
@@ -31,7 +32,7 @@ from rhythmwin.plans import datasets as D
 from rhythmwin.plans import pipeline as P
 from rhythmwin.plans import reports as RP
 from rhythmwin.plans import training as TR
-from rhythmwin.session import shared_dir
+from rhythmwin.session import join_small, shared_dir
 from rhythmwin.settings import DatasetSettings, SplitSettings, TrainSettings
 from rhythmwin.sources import inventory as INV
 from rhythmwin.sources import signals as SIG
@@ -294,6 +295,17 @@ def window_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     return CS.channel_stats(dataset_of(spark, root).read())
 
 
+def uniform_window_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write every dataset window as two channels at 200 Hz without missing values,
+    partitioned by split, so that one network can train on all recordings."""
+    store = dataset_of(spark, root)
+    windows = store.read().select("record", "start_sample", "split", "label_id", "x")
+    rated = join_small(windows, index_of(spark, root).select("record", "fs"), "record")
+    path = store.folder + "/uniform"
+    RS.uniform_windows(rated, store.settings.win_sec).write.mode("overwrite").partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select("record", "start_sample", "split", "label_id", "missing", "x")
+
+
 def dataset_shape_report(spark: SparkSession, root: str) -> DataFrame:
     """Chunks, windows and distinct (t, c) shapes of the window dataset."""
     return DS.shape_report(dataset_of(spark, root).shapes(), F.col("shape"))

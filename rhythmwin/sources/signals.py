@@ -121,7 +121,7 @@ def _physical(row: dict) -> np.ndarray:
     return physical_values(*_digital(row["content"], fmt, n_sig), row)
 
 
-def _nested(arrays: list[np.ndarray]) -> pa.Array:
+def nested_arrays(arrays: list[np.ndarray]) -> pa.Array:
     """A list of (C, L) float32 matrices as ARRAY<ARRAY<FLOAT>>."""
     outer = [0]
     inner = [0]
@@ -158,7 +158,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], block: int, ext: int) -> I
                 pa.array(recs, pa.string()),
                 pa.array(bidx, pa.int64()),
                 pa.array(starts, pa.int64()),
-                _nested(mats),
+                nested_arrays(mats),
             ],
             names=["record", "block_idx", "s", "v"],
         )
@@ -278,7 +278,7 @@ def _cut(windows: pa.Table, blocks: pa.Table, columns: list[str]) -> pa.Table:
     """``columns`` of the windows of one part of a signal file with their samples ``x``, decoded at once."""
     rows = windows.to_pylist()
     if not rows:
-        return windows.select(columns).append_column("x", _nested([]))
+        return windows.select(columns).append_column("x", nested_arrays([]))
     spec = rows[0]
     fmt, n_sig = spec["fmt"], spec["n_sig"]
     lo, hi = min(r["lo"] for r in rows), max(r["hi"] for r in rows)
@@ -301,7 +301,7 @@ def _cut(windows: pa.Table, blocks: pa.Table, columns: list[str]) -> pa.Table:
     x = physical_values(shape(digital), shape(missing), spec)
     frame = (sample + skip) // n_sig
     cut = [x[:, r["start_sample"] - frame : r["end_sample"] - frame] for r in rows]
-    return windows.select(columns).append_column("x", _nested(cut))
+    return windows.select(columns).append_column("x", nested_arrays(cut))
 
 
 def cut_signal_windows(
