@@ -56,6 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a corpus folder and return the packed sequences.
+
+    Null and empty texts pass the filters and take no words of the mix; repeated
+    rows count each until the exact copies go.  Further columns are kept up to the
+    last stage.  An empty table gives an empty result.
+    """
     docs = corpus_table(spark, folder, "documents")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder))
