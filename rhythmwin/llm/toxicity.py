@@ -200,7 +200,7 @@ def support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int
 
 
 def train(texts: pd.DataFrame) -> ToxicityModel:
-    """Fit on rows of text and toxic (0 or 1); with one class only, scores are constant."""
+    """Fit on rows of text and toxic (0 or 1); with one class only, or no word long enough to compare, scores are constant."""
     toxic = texts["toxic"].to_numpy(np.int64)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(1 << 20), 0.0, 0.0, 30.0 if toxic.sum() else -30.0)
@@ -213,6 +213,8 @@ def train(texts: pd.DataFrame) -> ToxicityModel:
         starts.append(sentence_starts(words))
     vocabulary = list(number)
     chosen = telling_words(vocabulary, ids, toxic, LANDMARKS)
+    if not chosen:
+        return ToxicityModel(np.zeros(1 << 20), 0.0, 0.0, float(np.log(toxic.sum() / (len(toxic) - toxic.sum()))))
     landmarks = [vocabulary[i] for i in chosen]
 
     # Nyström: the landmarks' own similarities whiten the similarities to them.

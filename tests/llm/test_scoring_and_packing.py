@@ -124,3 +124,20 @@ def test_pipeline_stages_keep_the_columns(spark, tokenizer, tmp_path):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [*range(81), len(texts) - 1]
     packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed <= set(range(80)) and len(packed) >= 60
+
+
+@pytest.mark.parametrize("size", [0, 60])
+def test_pipeline_takes_clashing_columns_and_empty_tables(spark, tokenizer, tmp_path, size):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    more = ["key", "n", "size", "chunk", "component", "left", "taken", "shard", "tokens", "label", "toxic", "text_hash"]
+    rows = [(i, " ".join(f"w{rng.randrange(900)}" for _ in range(40)), rng.choice(["a", "b", None]), *[i] * len(more)) for i in range(size)]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{c} long" for c in more)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 0, int(i < 2)) for i in range(size)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+    assert bool(corpus_pipeline.run(spark, str(tmp_path)).count()) == bool(size)
