@@ -3,8 +3,9 @@
 The key of a document is the hash of its text, so equal texts are neighbours.
 A sample that favours large documents gives quantile boundaries of the key;
 ranges that turn out overfull are subdivided, and a text so common that it
-overfills a range alone gets a range of its own, or several.  Whole ranges are
-then dealt to the shards, largest first, each to the emptiest shard.
+overfills a range alone gets ranges of its own, so that no task numbers all its
+copies.  Ranges are then dealt to the shards, largest first, each to the emptiest
+shard; those of one common text go together while half a shard holds them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ class Splitters:
     boundaries: np.ndarray
     heavy: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     pieces: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    whole: np.ndarray = field(default_factory=lambda: np.empty(0, bool))
+
+    def first_pieces(self) -> np.ndarray:
+        """The first range of each heavy key."""
+        return len(self.boundaries) + 1 + np.cumsum(self.pieces) - self.pieces
 
     def ranges(self, keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
         """The range of each key; ``spread`` deals the rows of a heavy key to its pieces."""
@@ -41,10 +47,17 @@ class Splitters:
         if len(self.heavy):
             at = np.minimum(np.searchsorted(self.heavy, keys), len(self.heavy) - 1)
             own = self.heavy[at] == keys
-            first = len(self.boundaries) + 1 + np.concatenate([[0], np.cumsum(self.pieces)[:-1]])
-            out[own] = first[at[own]] + spread[own].astype(np.uint64) % self.pieces[at[own]].astype(np.uint64)
+            out[own] = self.first_pieces()[at[own]] + spread[own].astype(np.uint64) % self.pieces[at[own]].astype(np.uint64)
         return out
 
+    def units(self, ranges: np.ndarray) -> np.ndarray:
+        """What is dealt as one: a range, or all ranges of a text that stays whole, named by the first."""
+        if not len(self.heavy):
+            return ranges
+        first = self.first_pieces()
+        at = np.maximum(np.searchsorted(first, ranges, side="right") - 1, 0)
+        return np.where((ranges >= first[0]) & self.whole[at], first[at], ranges)
+
 
 def text_size(text: Column) -> Column:
     """Bytes in UTF-8 (null: none) and one more for the record itself."""
@@ -86,9 +99,9 @@ def subdivided(keyed: DataFrame, boundaries: np.ndarray, total: int, shards: int
     heavy = (
         keyed.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > share / 2).toPandas().sort_values("key")
     )
-    # A common text stays whole while half a shard holds it.
-    pieces = np.where(heavy["bytes"] > total / shards / 2, np.ceil(heavy["bytes"] / share), 1).astype(np.int64)
-    splitters = Splitters(boundaries, heavy["key"].to_numpy(np.int64), pieces)
+    size = heavy["bytes"].to_numpy(np.float64)
+    pieces, whole = np.ceil(size / share).astype(np.int64), size <= total / shards / 2
+    splitters = Splitters(boundaries, heavy["key"].to_numpy(np.int64), pieces, whole)
     inside = heavy.assign(range=np.searchsorted(boundaries, heavy["key"], side="right")).groupby("range")["bytes"].sum()
     ends = [-(1 << 63), *boundaries.tolist(), (1 << 63) - 1]
     more = [boundaries]
@@ -133,7 +146,9 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     splitters = subdivided(keyed, sampled_boundaries(keyed, max(total, 1), ranges), total, shards, ranges)
     ranged = with_range(keyed, splitters)
     found = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas().sort_values("range")
-    found["shard"] = deal(found["bytes"].to_numpy(np.int64), shards)
+    found["unit"] = splitters.units(found["range"].to_numpy(np.int64))
+    units = found.groupby("unit")["bytes"].sum()
+    found["shard"] = found["unit"].map(dict(zip(units.index, deal(units.to_numpy(np.int64), shards), strict=True)))
     found["first"] = found.groupby("shard")["rows"].cumsum() - found["rows"]
     dealt = docs.sparkSession.createDataFrame(
         [tuple(map(int, r)) for r in found[["range", "shard", "first"]].itertuples(index=False)],

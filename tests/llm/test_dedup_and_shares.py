@@ -108,6 +108,14 @@ def test_text_that_overfills_a_shard_is_split(spark):
     assert assign_shards(spark.createDataFrame([], DOCS), 4).count() == 0
 
 
+def test_common_text_stays_in_one_shard_over_several_ranges(spark):
+    data = rows(["common text"] * 900 + [f"{i} " * 30 for i in range(1500)])
+    out = assign_shards(spark.createDataFrame(data, DOCS), 4).collect()
+    common = [r for r in out if r.doc_id < 900]
+    assert len({r.shard for r in common}) == 1
+    assert max(Counter(r.range for r in common).values()) < 100
+
+
 def brute_targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
