@@ -15,6 +15,8 @@ from rhythmwin.session import shared_dir
 
 #: Characters that separate words and lines: blank, tab, LF, VT, FF, CR.
 WHITESPACE = r"\x20\x09-\x0D"
+#: A key is common if it has more than this part of the rows of a join.
+COMMON_KEYS = 4096
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +48,23 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped, (F.col("doc_id") == F.col("_dropped")) & (F.xxhash64("text") == F.col("_dropped_text")), "left_anti")
 
 
+def spread_join(rows: DataFrame, facts: DataFrame, keys: list[str], times: str) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row for each of its ``keys``.
+
+    times: column of ``facts`` with the number of rows that have the key.  A key
+    with more than one in COMMON_KEYS of all those rows is dealt over several
+    tasks by its rows' other columns, so none gets them all.  There are fewer than COMMON_KEYS such
+    keys, so they can be broadcast.  ``facts`` is read three times: store it first.
+    """
+    share = (facts.agg(F.sum(times)).first()[0] or 0) // COMMON_KEYS + 1
+    pieces = F.ceil(F.col(times) / share).cast("int")
+    common = facts.where(F.col(times) > share).select(*keys, pieces.alias("_pieces"))
+    piece = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_pieces", F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(common), keys, "left").withColumn("_piece", piece).drop("_pieces")
+    copies = facts.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copies, [*keys, "_piece"]).drop("_piece")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rhythmwin.llm.common import spread_join, stored
 from rhythmwin.session import ensure_importable
 
 
@@ -62,10 +63,8 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     """
     ensure_importable(docs.sparkSession)
     windows = line_windows(docs, lines)
-    repeated = (
-        windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place()).alias("first")).where("n > 1").drop("n")
-    )
-    later = windows.join(repeated, ["h1", "h2"]).where(place() >= F.col("first") + lines)
+    repeated = stored(windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place()).alias("first")).where("n > 1"))
+    later = spread_join(windows, repeated, ["h1", "h2"], "n").where(place() >= F.col("first") + lines)
     covered = later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_starts"))
 
     @F.pandas_udf("text string, removed int")
