@@ -68,6 +68,25 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(few, few, 20).count() == 6
 
 
+@pytest.mark.parametrize("lengths", ["equal", "mixed"])
+def test_few_clustered_vectors_are_verified(spark, lengths):
+    rng = np.random.default_rng(11)
+    centres = rng.standard_normal((50, 64))
+    vectors = centres[rng.integers(0, 50, 20_000)] + 0.2 * rng.standard_normal((20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if lengths == "mixed":
+        vectors *= 2.0 ** rng.integers(-6, 1, len(vectors))[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
+    out = nearest_neighbours(table, table.where("vec_id % 100 = 0"), 20).toPandas()
+    found = 0
+    for q, part in out.groupby("query_id"):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        found += len(set(np.argsort(-scores)[:20]) & set(part["vec_id"]))
+    assert found >= 0.9 * 200 * 20
+    assert out.groupby("query_id")["verified"].first().mean() < len(vectors) / 5
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
