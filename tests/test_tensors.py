@@ -1,11 +1,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rhythmwin.plans import jobs
 from rhythmwin.sources import tensors as TEN
+from rhythmwin.sources.signals import nested_arrays
 
 DS = "chunk string, offset bigint, record string, split string, start_sample bigint, label_id bigint, x array<array<float>>"
 
@@ -58,6 +60,21 @@ def test_each_shape_of_a_chunk_gets_its_own_files_and_comes_back(spark, scratch)
     same(as_dict(back.collect()), as_dict(ds.collect()))
 
 
+def test_overlapping_windows_travel_packed(spark):
+    """Successive windows go to their writer as one row that holds shared samples once."""
+    signal = np.random.default_rng(0).standard_normal((2, 66_000)).astype(np.float32)
+    cut = [signal[:, at : at + 6000] for at in range(0, 60_001, 1000)]
+    n = len(cut)
+    columns = {"chunk": ["chunk_00001"] * n, "offset": list(range(n)), "record": ["001"] * n, "split": ["val"] * n, "start_sample": list(range(n)), "label_id": [0] * n}
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, columns.values()), nested_arrays(cut)], names=[*columns, "x"])
+    (runs,) = TEN._runs(iter([batch]))
+    assert runs.select(["t", "c", "first", "windows"]).to_pylist() == [{"t": 6000, "c": 2, "first": 0, "windows": n}]
+    assert len(runs["packed"][0].as_py()) < sum(x.nbytes for x in cut) / 3
+    shuffled = batch.take(pa.array(np.random.default_rng(1).permutation(n)))
+    (again,) = TEN._runs(iter([shuffled]))
+    assert pa.ipc.open_stream(again["packed"][0].as_py()).read_all()["offset"].to_pylist() == list(range(n))
+
+
 def test_import_into_a_used_folder_returns_the_new_archives_only(spark, scratch):
     old, new = dataset(spark), dataset(spark, n=12).withColumn("label_id", F.col("label_id") + 10)
     for name, ds in (("a", old), ("b", new)):
