@@ -75,6 +75,15 @@ def test_overlapping_windows_travel_packed(spark):
     assert pa.ipc.open_stream(again["packed"][0].as_py()).read_all()["offset"].to_pylist() == list(range(n))
 
 
+def test_archives_are_converted_in_several_tasks(spark, scratch):
+    ds = dataset(spark, n=60, per_chunk=4)
+    TEN.export_chunks(ds, scratch + "/several").collect()
+    back = TEN.import_chunks(spark, scratch + "/several", TEN.archive_manifest(ds), scratch + "/several_rows")
+    tasks = {os.path.basename(f).split("-")[1] for f in back.inputFiles() if "/several_rows/" in f}
+    assert len(tasks) > 1
+    same(as_dict(back.collect()), as_dict(ds.collect()))
+
+
 def test_import_into_a_used_folder_returns_the_new_archives_only(spark, scratch):
     old, new = dataset(spark), dataset(spark, n=12).withColumn("label_id", F.col("label_id") + 10)
     for name, ds in (("a", old), ("b", new)):
