@@ -1,12 +1,15 @@
 import random
 import re
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rhythmwin.operators.datasets import select_channels, shape_report
+from rhythmwin.sources import signals
 from rhythmwin.sources.inventory import parse_headers
 from rhythmwin.sources.signals import cut_signal_windows, decode_signal_blocks, missing_sample_share, signal_lengths, verify_integrity
 
@@ -49,6 +52,16 @@ def test_decode_format_212_and_missing_share(spark):
     assert share == {0: (3, 1), 1: (3, 0)}
 
 
+def test_decoded_samples_leave_in_small_batches():
+    """A large batch of signal blocks is decoded and handed on piece by piece."""
+    names = ["record", "byte_offset", "content", "n_sig", "fmt", "gains", "baselines"]
+    rows = [["1", i * 1_000_000, bytes(1_000_000), 1, 16, [200.0], [0.0]] for i in range(20)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows])
+    found = list(signals._piece_batches(iter([batch]), 65_536, 0))
+    assert sum(len(s) for b in found for v in b["v"].to_pylist() for s in v) == 10_000_000
+    assert max(b.nbytes for b in found) < 8_000_000
+
+
 def stored_signal(record, fmt, n_sig, frames, cuts):
     """A made-up signal file in byte blocks cut anywhere: header row, blocks and digital frames."""
     rng = np.random.default_rng(int(record))
