@@ -62,6 +62,19 @@ def test_decoded_samples_leave_in_small_batches():
     assert max(b.nbytes for b in found) < 8_000_000
 
 
+def test_checksums_need_little_memory():
+    """Sums over a long signal block take a few bytes of memory for each of its bytes."""
+    content = struct.pack("<2h", 3, -1) * 2_000_000
+    row = {"record": "1", "byte_offset": 0, "content": content, "fmt": 16, "n_sig": 2, "have": 2_000_000}
+    batch = pa.RecordBatch.from_pylist([row])
+    tracemalloc.start()
+    (sums,) = signals._sum_batches(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums.select(["initial", "total"]).to_pylist() == [{"initial": 3, "total": 6_000_000}, {"initial": -1, "total": -2_000_000}]
+    assert peak < 5 * len(content)
+
+
 def stored_signal(record, fmt, n_sig, frames, cuts):
     """A made-up signal file in byte blocks cut anywhere: header row, blocks and digital frames."""
     rng = np.random.default_rng(int(record))
