@@ -68,6 +68,9 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             x[:, part] = own @ np.linalg.eigh((small / width).astype(np.float64))[1].astype(np.longdouble)
         if np.abs(step).max(initial=0) < 1e-17:
             break
+    # Rounding between close eigenvalues can leave the vectors slightly askew.
+    for _ in range(2):
+        x = x + x @ (one - x.T @ x) / 2
     x = x / np.sqrt((x * x).sum(0))
     value = (x * (wide @ x)).sum(0) * size
     order = np.argsort(-value, kind="stable")
