@@ -12,25 +12,29 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rhythmwin.llm.common import stored
+from rhythmwin.llm.common import stored, text_slices
 from rhythmwin.session import ensure_importable
 
-#: Words and parts whose ids a Python worker remembers.
+#: Parts of words, or whole words, whose ids a Python worker remembers.
 REMEMBERED = 400_000
-#: Words of printable characters below this code point are split here; others go
-#: to the tokenizer whole.
+#: Words of printable characters that are, in lower case too, below this code point
+#: are split here; others go to the tokenizer whole.
 LATIN_END = 0x250
-PLAIN = regex.compile(r"[!-~\u00A1-\u024F]+").fullmatch
+PLAIN = [c for c in range(0x21, LATIN_END) if not 0x7F <= c <= 0xA0 and ord(max(chr(c).lower())) < LATIN_END]
+#: Finds words with any other character or with a special token.
+NOT_PLAIN = "[^" + "".join(f"\\x{{{c:X}}}" for c in PLAIN) + r"]|<\|"
 
 
 class PartIds(dict):
@@ -44,14 +48,22 @@ class PartIds(dict):
         from tokenizers import pre_tokenizers
 
         as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.letters = {c: as_letters(chr(c))[0][0] for c in range(0x21, LATIN_END) if not 0x7F <= c <= 0xA0}
-        self.split = regex.compile(pattern).findall
-        self.merge, self.dtype = tokenizer.model.tokenize, dtype
+        self.letters = {c: as_letters(chr(c))[0][0] for c in PLAIN}
+        self.split = regex.compile(rf"\n|{pattern}").findall
+        self.merge, self.code = tokenizer.model.tokenize, dtype.char
 
     def __missing__(self, part: str) -> bytes:
-        found = self[part] = np.array([t.id for t in self.merge(part.translate(self.letters))], self.dtype).tobytes()
+        ids = [t.id for t in self.merge(part if part.isascii() else part.translate(self.letters))]
+        found = self[part] = struct.pack(f"<{len(ids)}{self.code}", *ids)
         return found
 
+    def of_words(self, words: list[str]) -> pa.BinaryArray:
+        """Ids of each word.  All are split in one go, a line each."""
+        parts = self.split("\n".join([*words, ""]).lower())
+        self["\n"] = b""
+        ids = pa.array([self[part] for part in parts], pa.binary())
+        return joined(ids, np.flatnonzero([part == "\n" for part in parts]) + 1)
+
     @staticmethod
     def pattern(tokenizer_json: str) -> str | None:
         """The pattern, if the tokenizer works in these steps."""
@@ -61,7 +73,15 @@ class PartIds(dict):
         if [x["type"] for x in normal] != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in split] != ["Split", "ByteLevel"]:
             return None
         keeps_matches = split[0]["behavior"] == "Removed" and split[0]["invert"]
-        return split[0]["pattern"].get("Regex") if keeps_matches and not split[1]["use_regex"] else None
+        pattern = split[0]["pattern"].get("Regex") if keeps_matches and not split[1]["use_regex"] else None
+        return pattern if pattern and not regex.search(pattern, "\n") else None
+
+
+def joined(values: pa.BinaryArray, ends: np.ndarray) -> pa.BinaryArray:
+    """Runs of neighbouring ``values`` as one value each; ``ends`` says where each run ends."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[np.concatenate([[0], ends])]
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), data])
 
 
 class WordIds(dict):
@@ -69,7 +89,7 @@ class WordIds(dict):
 
     Tokenizers with word ends and no white space in their tokens treat each word
     alone, so the ids of a text are those of its words in a row.  Words repeat,
-    and looking them up is many times faster than tokenising them again.
+    so each distinct word of many texts is tokenised once.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -81,22 +101,34 @@ class WordIds(dict):
         pattern = PartIds.pattern(tokenizer_json)
         self.parts = PartIds(self.tokenizer, pattern, self.dtype) if pattern else None
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        lower = text.lower()
-        if self.parts is not None and PLAIN(text) and PLAIN(lower) and "<|" not in text:
-            found = b"".join(map(self.parts.__getitem__, self.parts.split(lower)))
-        else:
-            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        self[word] = found
+    def __missing__(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        found = self[word] = np.array(ids, self.dtype).tobytes()
         return found
 
-    def of_text(self, text: str | None, end: int) -> bytes:
-        """Ids of the text and then ``end``."""
+    def of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Ids of each word."""
+        if self.parts is None:
+            return pa.array([self[word] for word in as_list(words)], pa.binary())
+        whole = pc.match_substring_regex(words, NOT_PLAIN)
+        ids = self.parts.of_words(as_list(pc.if_else(whole, "", words)))
+        others = [self[word] for word in as_list(words.filter(whole))]
+        return pc.replace_with_mask(ids, whole, pa.array(others, pa.binary())) if others else ids
+
+    def of_texts(self, texts: pa.StringArray, end: int) -> pa.BinaryArray:
+        """Ids of each text and then ``end``."""
         for known in (self, self.parts or {}):
             if len(known) > REMEMBERED:
                 known.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().split())) + self.dtype.type(end).tobytes()
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        distinct = words.flatten().dictionary_encode()
+        ids = self.of_words(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join_element_wise(joined(ids, words.offsets.to_numpy()[1:]), self.dtype.type(end).tobytes(), b"")
+
+
+def as_list(values: pa.Array) -> list:
+    """``values`` as Python objects, much faster than ``to_pylist`` for strings."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 _WORDS: dict[int, WordIds] = {}
@@ -120,23 +152,21 @@ def tokenised(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame:
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, at = word_ids(shipped.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
-                ids = [words.of_text(t, end) for t in rows.column(1).to_pylist()]
-                n = np.array([len(x) // words.dtype.itemsize for x in ids], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0).cast(pa.int64()),
-                        pa.array(ids, pa.binary()),
-                        pa.array(np.full(len(n), words.dtype.itemsize == 4)),
-                        pa.array(n),
-                        pa.array(np.full(len(n), part, np.int64)),
-                        pa.array(at + n.cumsum() - n),
-                    ],
-                    names=["doc_id", "ids", "wide", "n", "part", "at"],
-                )
-                at += int(n.sum())
+        for rows in text_slices(batches):
+            ids = words.of_texts(rows["text"], end)
+            n = pc.binary_length(ids).to_numpy().astype(np.int64) // words.dtype.itemsize
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows["doc_id"].cast(pa.int64()),
+                    ids,
+                    pa.array(np.full(len(n), words.dtype.itemsize == 4)),
+                    pa.array(n),
+                    pa.array(np.full(len(n), part, np.int64)),
+                    pa.array(at + n.cumsum() - n),
+                ],
+                names=["doc_id", "ids", "wide", "n", "part", "at"],
+            )
+            at += int(n.sum())
 
     return stored(
         docs.select("doc_id", "text").mapInArrow(tokenise, "doc_id long, ids binary, wide boolean, n long, part long, at long")

@@ -9,12 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rhythmwin.llm import toxicity
 from rhythmwin.llm.neighbours import nearest_neighbours
-from rhythmwin.llm.packing import pack_documents, sequences
+from rhythmwin.llm.packing import WordIds, pack_documents, sequences
 
 
 def sentences(rng, toxic):
@@ -115,6 +116,20 @@ def test_packing_is_an_exact_round_trip(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).count() == 0
 
 
+def test_words_of_many_texts_are_split_at_once(tokenizer):
+    words = WordIds(tokenizer)
+    split, calls = words.parts.split, []
+    words.parts.split = lambda text: calls.append(text) or split(text)
+    texts = [f"Word{i}, it's  {chr(c)}X{chr(c)}y " for i, c in enumerate([*range(0x250), 0x301, 0x3A3, 0x2019, 0x6F22, 0x1F642])]
+    texts += [None, "", " \n", "<|endoftext|>", "a<|endoftext|>b"]
+    found = words.of_texts(pa.array(texts), 1).to_pylist()
+    plain = [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, words.dtype).tolist() for x in found] == [[*ids, 1] for ids in plain]
+    assert len(calls) == 1
+    for odd in ([None], [""], ["\u6f22"]):
+        assert len(words.of_texts(pa.array(odd, pa.string()), 1)) == 1
+
+
 def test_pipeline_drops_all_that_counts_as_toxic(spark, monkeypatch, tmp_path):
     import corpus_pipeline
     from rhythmwin.llm.corpus_jobs import TOXIC_FROM
